@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from careweave.functions.classify import is_spell_end_candidate
 
 ORDERING = ("epistart", "epiorder", "epiend", "epikey")
+# Rows tied on the ordering are told apart by year and provider, then by row.
+TIE_BREAK = ("fyear", "procode3")
 ROW_ID = "_careweave_row_id"
 FLAG = "last_episode_in_spell"
 
@@ -35,7 +37,7 @@ def last_episodes(episodes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     episode. Among episodes tied on all four ordering columns any one is
     returned (the tie is broken by the carried values).
     """
-    extra = [c for c in carry if c not in ORDERING and c != "susspellid"]
+    extra = list(TIE_BREAK) + [c for c in carry if c not in ORDERING + TIE_BREAK and c != "susspellid"]
     top = F.max(F.struct(*ORDERING, *extra)).alias("top")
     return (
         episodes.where(is_spell_end_candidate())
@@ -56,7 +58,7 @@ def flag_last_episode(episodes: DataFrame) -> DataFrame:
     winners = (
         rows.where(is_spell_end_candidate())
         .groupBy("susspellid")
-        .agg(F.max(F.struct(*ORDERING, ROW_ID)).alias("top"))
+        .agg(F.max(F.struct(*ORDERING, *TIE_BREAK, ROW_ID)).alias("top"))
         .select(F.col(f"top.{ROW_ID}").alias(ROW_ID), F.lit(True).alias(FLAG))
     )
     flagged = rows.join(winners, ROW_ID, "left")
