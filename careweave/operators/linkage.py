@@ -20,11 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01").cast("date")
+EPOCH = "1970-01-01"
 
 
 def day_number(date_col) -> F.Column:
-    return F.datediff(F.col(date_col) if isinstance(date_col, str) else date_col, EPOCH)
+    """Days since 1970-01-01."""
+    return F.datediff(F.col(date_col) if isinstance(date_col, str) else date_col, F.lit(EPOCH).cast("date"))
 
 
 def readmitted_within(
@@ -150,7 +151,11 @@ def previous_discharge(stays: DataFrame, person: str = "person_id_deid", stay: s
     best_below_own = local.where(F.col("_kind") == 0).select(
         F.col("_stay").alias(stay), F.greatest("_before", "_earlier").alias("_b")
     )
-    answer = F.when(F.col("_a.stay") != F.col(stay), F.col("_a")).otherwise(F.col("_b"))
+    answer = (
+        F.when(F.col("_a").isNull(), F.lit(None))
+        .when(F.col("_a.stay") != F.col(stay), F.col("_a"))
+        .otherwise(F.col("_b"))
+    )
     found = (
         best_at_admission.join(best_below_own, stay, "left")
         .select(stay, answer.alias("_prev"))
