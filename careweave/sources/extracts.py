@@ -78,7 +78,7 @@ def parse_headers(headers: DataFrame) -> DataFrame:
     per_header = Window.partitionBy("path")
     name = F.col("_name")
     for legacy, current in LEGACY_AREA_NAMES:
-        has_current = F.max((name == current).cast("int")).over(per_header) == 1
+        has_current = F.max((F.col("_name") == current).cast("int")).over(per_header) == 1
         name = F.when((F.col("_name") == legacy) & ~has_current, F.lit(current)).otherwise(name)
     for old, new in INPATIENT_RENAMES:
         name = F.when((F.col("dataset") == "apc") & (F.col("_name") == old), F.lit(new)).otherwise(name)
@@ -161,65 +161,68 @@ def parse_lines(lines: DataFrame, names: list[str], types: dict[str, str], fyear
     )
 
 
+def _field_is_bad(raw: Column, spark_type: Column) -> Column:
+    """A non-empty field that is not a valid value of its (data-driven) type."""
+    checks = F.when(spark_type == "string", F.lit(False))
+    for type_name in ("int", "bigint", "float", "decimal(10,0)", "date"):
+        checks = checks.when(spark_type == type_name, typed_field(raw, type_name).isNull())
+    return raw.isNotNull() & (raw != "") & F.coalesce(checks.otherwise(F.lit(False)), F.lit(False))
+
+
 def line_problems(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines that would not load cleanly, with the reason.
 
     ``short`` when a line has fewer fields than its header has names,
     ``long`` when it has more, else ``bad_value`` with the first column (by
-    position) whose non-empty field is not a valid value of its type. The
-    parsed headers are one small row per folder and are broadcast.
+    position) whose non-empty field is not a valid value of its type. Names
+    the catalogue does not know are checked as text.
+
+    Each line's fields are exploded with their positions and checked against
+    a broadcast ``(folder, position) -> (name, type)`` layout built from the
+    headers (one row per header name), all in compiled expressions. The
+    first bad position per line comes from an aggregate whose partial step
+    runs before the shuffle, so only one small row per line moves.
     """
+    spark = lines.sparkSession
     parsed = parse_headers(headers)
     type_rows = [
-        (dataset_code, name, spark_type)
-        for dataset_code, catalogue_name in CATALOGUE_OF.items()
+        (code, name, spark_type)
+        for code, catalogue_name in CATALOGUE_OF.items()
         for name, spark_type in catalog.column_types(catalogue_name).items()
     ]
-    spark = lines.sparkSession
     types = spark.createDataFrame(type_rows, "dataset string, column_name string, spark_type string")
-    described = parsed.join(F.broadcast(types), ["dataset", "column_name"], "left").select(
+    layout = parsed.join(F.broadcast(types), ["dataset", "column_name"], "left").select(
         F.substring_index("path", "/", 1).alias("folder"),
-        "fyear", "position",
-        F.struct("position", "column_name", F.coalesce("spark_type", F.lit("string")).alias("spark_type")).alias("col"),
+        "fyear",
+        "position",
+        "column_name",
+        F.coalesce("spark_type", F.lit("string")).alias("spark_type"),
     )
-    layouts = described.groupBy("folder", "fyear").agg(F.array_sort(F.collect_list("col")).alias("cols"))
-    keyed = lines.withColumn("folder", F.substring_index("path", "/", 1))
-    joined = keyed.join(F.broadcast(layouts), "folder")
-    fields = split_fields(F.col("line"), F.col("fyear"))
-    with_fields = joined.select("path", "line_no", "cols", fields.alias("_fields"))
-
-    def invalid(c):
-        raw = F.try_element_at(F.col("_fields"), c["position"])
-        nonempty = raw.isNotNull() & (raw != "")
-        ok = (
-            F.when(c["spark_type"] == "string", F.lit(True))
-            .when(c["spark_type"].isin("int", "bigint"),
-                  raw.rlike(INT_PATTERN) & raw.try_cast("bigint").isNotNull()
-                  & F.when(c["spark_type"] == "int", raw.try_cast("int").isNotNull()).otherwise(F.lit(True)))
-            .when(c["spark_type"] == "float", raw.rlike(DECIMAL_PATTERN) & raw.try_cast("float").isNotNull())
-            .when(c["spark_type"].startswith("decimal"),
-                  raw.rlike(DECIMAL_PATTERN) & raw.try_cast("decimal(10,0)").isNotNull())
-            .when(c["spark_type"] == "date", raw.rlike(DATE_PATTERN) & raw.try_cast("date").isNotNull())
-            .otherwise(F.lit(True))
-        )
-        return nonempty & ~F.coalesce(ok, F.lit(False))
-
-    n_fields = F.size("_fields")
-    n_names = F.size("cols")
-    first_bad = F.try_element_at(F.filter("cols", invalid), F.lit(1))
-    checked = with_fields.select(
-        "path", "line_no",
-        n_fields.cast("int").alias("fields"),
-        n_names.alias("_names"),
-        F.when(n_fields >= n_names, first_bad["column_name"]).alias("_bad"),
+    widths = layout.groupBy("folder", "fyear").agg(F.count(F.lit(1)).cast("int").alias("names"))
+    keyed = lines.select("path", "line_no", "line", F.substring_index("path", "/", 1).alias("folder")).join(
+        F.broadcast(widths), "folder"
+    )
+    fields = keyed.select(
+        "path", "line_no", "folder", "names",
+        F.posexplode(split_fields(F.col("line"), F.col("fyear"))).alias("_pos", "_raw"),
+    ).withColumn("position", (F.col("_pos") + 1).cast("int"))
+    checked = fields.join(F.broadcast(layout.drop("fyear")), ["folder", "position"], "left").select(
+        "path", "line_no", "names", "position",
+        _field_is_bad(F.col("_raw"), F.coalesce("spark_type", F.lit("string"))).alias("_bad"),
+        "column_name",
+    )
+    per_line = checked.groupBy("path", "line_no").agg(
+        F.count(F.lit(1)).cast("int").alias("fields"),
+        F.first("names").alias("names"),
+        F.min(F.when(F.col("_bad"), F.struct("position", "column_name"))).alias("_first_bad"),
     )
     reason = (
-        F.when(F.col("fields") < F.col("_names"), F.lit("short"))
-        .when(F.col("fields") > F.col("_names"), F.lit("long"))
-        .when(F.col("_bad").isNotNull(), F.lit("bad_value"))
+        F.when(F.col("fields") < F.col("names"), F.lit("short"))
+        .when(F.col("fields") > F.col("names"), F.lit("long"))
+        .when(F.col("_first_bad").isNotNull(), F.lit("bad_value"))
     )
-    return checked.select(
+    return per_line.select(
         "path", "line_no", reason.alias("reason"),
-        F.when(reason == "bad_value", F.col("_bad")).alias("column_name"),
+        F.when(reason == "bad_value", F.col("_first_bad.column_name")).alias("column_name"),
         "fields",
     ).where(F.col("reason").isNotNull())
