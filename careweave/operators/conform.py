@@ -182,6 +182,14 @@ def drop_repeating_groups(df: DataFrame, dataset: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c in doomed])
 
 
+def union_years(*frames: DataFrame) -> DataFrame:
+    """Stack years with different layouts; a column a year lacks is null."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def sort_columns(df: DataFrame) -> DataFrame:
     """Columns in alphabetical order, as wide tables are stored."""
     return df.select(*[F.col(f"`{c}`") for c in sorted(df.columns)])

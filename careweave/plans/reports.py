@@ -20,7 +20,7 @@ from careweave.functions.classify import (
     maternity_episode_type,
 )
 from careweave.functions.codes import clean_code
-from careweave.functions.dates import financial_year, start_year_of
+from careweave.functions.dates import start_year_of
 from careweave.operators import linkage, slots
 from careweave.operators import spells as spell_ops
 from careweave.session import checked_broadcast
@@ -48,6 +48,11 @@ def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def order_report(df: DataFrame, by: list[str]) -> DataFrame:
+    """Sort a small report for reading (year then provider, or provider then year)."""
+    return df.orderBy(*by)
+
+
 def _finished(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_inpatient(spark, root).where(is_finished_episode())
 
@@ -75,23 +80,26 @@ def episodes_by_admission_group(spark: SparkSession, root: str) -> DataFrame:
     The three columns count episodes, not admissions, so they add up to
     ``fce``. They always exist, with 0 for an empty group.
     """
-    return _finished(spark, root).groupBy("fyear", "procode3").agg(*_admission_group_counts("fae_"))
+    counts = _finished(spark, root).groupBy("fyear", "procode3").agg(*_admission_group_counts("fae_"))
+    return order_report(counts, ["fyear", "procode3"])
 
 
 def provider_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Episode and admission counts beside their admission-group split, in one pass."""
-    return _finished(spark, root).groupBy("fyear", "procode3").agg(
+    counts = _finished(spark, root).groupBy("fyear", "procode3").agg(
         F.count(F.lit(1)).alias("fce"),
         F.sum("fae").cast("bigint").alias("fae"),
         *_admission_group_counts("fae_"),
     )
+    return order_report(counts, ["procode3", "fyear"])
 
 
 def attendance_counts(spark: SparkSession, root: str) -> DataFrame:
     """Emergency attendances per year and provider."""
-    return tables.read_emergency(spark, root).groupBy("fyear", "procode3").agg(
+    counts = tables.read_emergency(spark, root).groupBy("fyear", "procode3").agg(
         F.count(F.lit(1)).alias("count")
     )
+    return order_report(counts, ["fyear", "procode3"])
 
 
 def age_band(age="admiage") -> F.Column:
@@ -233,18 +241,20 @@ def _rows_per_provider_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_growth_by_provider(spark: SparkSession, root: str) -> DataFrame:
-    """Each provider's rows beside its previous financial year's, with the growth ratio."""
-    counts = _rows_per_provider_year(spark, root)
-    previous = counts.select(
-        "dataset", "procode3",
-        financial_year(start_year_of("fyear") + 1).alias("fyear"),
-        F.col("rows").alias("previous_rows"),
-    )
-    joined = counts.join(previous, ["dataset", "procode3", "fyear"], "left")
-    return joined.select(
-        "dataset", "procode3", "fyear", "rows", "previous_rows",
-        (F.col("rows").cast("double") / F.col("previous_rows") - 1).alias("growth"),
-    )
+    """Each provider's rows beside its previous financial year's, with the growth ratio.
+
+    The previous year comes from a window over the provider's years with a
+    range of exactly one year back (null when that year is missing), so the
+    counts are computed once and not joined to themselves.
+    """
+    counts = _rows_per_provider_year(spark, root).withColumn("_year", start_year_of("fyear"))
+    year_before = (
+        Window.partitionBy("dataset", "procode3").orderBy("_year").rangeBetween(-1, -1)
+    )
+    return counts.select(
+        "dataset", "procode3", "fyear", "rows",
+        F.max("rows").over(year_before).alias("previous_rows"),
+    ).withColumn("growth", F.col("rows").cast("double") / F.col("previous_rows") - 1)
 
 
 def person_activity_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from careweave.functions.classify import (
 )
 from careweave.operators import linkage
 from careweave.operators import spells as ops
+from careweave.session import materialize
 from careweave.sources import tables
 
 # Percentile sketch accuracy: rank error at most 1/10000 of a group's size.
@@ -39,11 +40,12 @@ def spells_by_admission_group(spark: SparkSession, root: str) -> DataFrame:
     """Completed stays per year and provider of their last episode, by admission group."""
     stays = _stays(spark, root, ["fyear", "procode3", "admimeth"])
     group = admission_group("admimeth")
-    return stays.groupBy("fyear", "procode3").agg(
+    counts = stays.groupBy("fyear", "procode3").agg(
         F.count_if(group == "elective").alias("elective"),
         F.count_if(group == "emergency").alias("emergency"),
         F.count_if(group == "other").alias("other"),
     )
+    return counts.orderBy("fyear", "procode3")
 
 
 def _stay_lengths(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +86,9 @@ def length_of_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def emergency_readmissions_30d(spark: SparkSession, root: str) -> DataFrame:
     """Discharges followed by an emergency readmission within 30 days, per year and provider."""
-    stays = _stays(spark, root, ["fyear", "procode3", "person_id_deid", "admidate", "disdate", "admimeth"])
+    stays = materialize(
+        _stays(spark, root, ["fyear", "procode3", "person_id_deid", "admidate", "disdate", "admimeth"])
+    )
     index = stays.where(F.col("person_id_deid").isNotNull() & F.col("disdate").isNotNull()).select(
         "susspellid", "fyear", "procode3", "person_id_deid", "disdate"
     )
@@ -111,10 +115,12 @@ def spell_summary(spark: SparkSession, root: str) -> DataFrame:
             *[F.col(c) for c in (*ops.ORDERING, *ops.TIE_BREAK)],
         )
     )
+    # Years and providers per spell come from small domains, so their sets
+    # stay small; two distinct counts would instead triple the shuffled rows.
     summary = df.groupBy("susspellid").agg(
         F.count(F.lit(1)).alias("episodes"),
-        F.count_distinct("fyear").alias("fyears"),
-        F.count_distinct("procode3").alias("providers"),
+        F.size(F.collect_set("fyear")).cast("bigint").alias("fyears"),
+        F.size(F.collect_set("procode3")).cast("bigint").alias("providers"),
         F.min("admidate").alias("admidate"),
         F.max("disdate").alias("disdate"),
         F.min("person_id_deid").alias("person_id_deid"),
@@ -129,9 +135,12 @@ def spell_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flagged_stays(spark: SparkSession, root: str) -> DataFrame:
-    """Flagged spells with person and dates as the spell summary gives them."""
+    """Flagged spells with person and dates as the spell summary gives them.
+
+    Written once, since the linkage steps read the stays several times.
+    """
     summary = spell_summary(spark, root).where(F.col("last_procode3").isNotNull())
-    return summary.select("susspellid", "person_id_deid", "admidate", "disdate")
+    return materialize(summary.select("susspellid", "person_id_deid", "admidate", "disdate"))
 
 
 def days_since_previous_discharge(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,18 @@ def ensure_local_parent(path: str) -> None:
         os.makedirs(os.path.dirname(local_fs_path(path)) or ".", exist_ok=True)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame once to the shared checkpoint folder and read it from there.
+
+    Used where one derived frame feeds several branches of a plan: without
+    it each branch would recompute it from the source tables. The written
+    copy also cuts the lineage, so a lost executor does not send the job
+    back to the source scan.
+    """
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a lookup-sized side only after counting it.
 

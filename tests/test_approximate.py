@@ -69,8 +69,16 @@ def test_distinct_patients_within_three_percent(spark, request, sample):
             assert abs(row.patients - patients) <= 0.03 * patients
 
 
-def test_distinct_patients_large_group_is_estimated(spark):
-    # Made-up person ids, enough to pass the exact-recount threshold.
-    df = spark.range(0, 50000).selectExpr("'aae' AS dataset", "201920 AS fyear", "cast(id % 20000 AS string) AS p")
-    est = df.groupBy("dataset").agg({"p": "approx_count_distinct"}).first()[1]
-    assert abs(est - 20000) <= 0.03 * 20000
+def test_distinct_patients_large_group_is_estimated(spark, scratch):
+    # Made-up tables: one year with 20,000 people over 50,000 rows, one small year.
+    import os
+
+    big = spark.range(0, 50000).selectExpr("201920 AS fyear", "concat('p', cast(id % 20000 AS string)) AS person_id_deid")
+    small = spark.range(0, 300).selectExpr("201819 AS fyear", "concat('p', cast(id % 120 AS string)) AS person_id_deid")
+    for name in ("inpatient_episodes", "outpatient_appointments", "emergency_attendances"):
+        big.unionByName(small).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    result = {(r.dataset, r.fyear): (r.rows, r.patients) for r in reports.distinct_patients_approx(spark, scratch).collect()}
+    for dataset in ("apc", "opa", "aae"):
+        rows, patients = result[(dataset, 201920)]
+        assert rows == 50000 and abs(patients - 20000) <= 0.03 * 20000
+        assert result[(dataset, 201819)] == (300, 120)

@@ -260,3 +260,23 @@ def test_chains_follow_transfers(spark):
     )
     got = {r["susspellid"]: (r["chain_id"], r["chain_size"]) for r in linkage.continuous_chains(stays).collect()}
     assert got == {"S1": ("S1", 2), "S2": ("S1", 2), "S3": ("S3", 2), "S4": ("S3", 2), "S5": ("S5", 1)}
+
+
+def test_rule_file_reads_like_the_rule_table(spark, scratch):
+    # Made-up rule file for the test, not for clinical use.
+    import json
+    import os
+
+    path = os.path.join(scratch, "charlson.json")
+    with open(path, "w") as fh:
+        json.dump({"mild": {"codes": ["E119", "E119"], "score": {"charlson": 1, "quan": 2}},
+                   "severe": {"codes": ["E112"], "score": {"charlson": 2}, "trumps": "mild"}}, fh)
+    flat = comorbidity.flatten_rules(comorbidity.read_rule_file(spark, path, "charlson"))
+    got = sorted(tuple(r) for r in flat.collect())
+    assert got == [
+        ("charlson", "mild", "E112", "charlson", 2),
+        ("charlson", "mild", "E119", "charlson", 1),
+        ("charlson", "mild", "E119", "charlson", 1),
+        ("charlson", "mild", "E119", "quan", 2),
+        ("charlson", "mild", "E119", "quan", 2),
+    ]
