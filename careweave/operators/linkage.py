@@ -9,10 +9,11 @@ person placeholder, say). These operators instead:
 * turn a bounded range into an equi-join on ``(person, time bucket)``
   after pre-aggregating the looked-up side per ``(person, date)``, so each
   lookup row meets at most two buckets' worth of distinct dates;
-* answer an unbounded as-of lookup in two levels: a window over the
-  person's *months* (bounded by the calendar, not the data) and a window
-  within each ``(person, month)``, so one person's history is spread over
-  many tasks.
+* answer unbounded prefix questions (the latest discharge so far, the
+  furthest reach so far, chains opened so far) in two levels: a window over
+  the person's *months* (bounded by the calendar, not the data) and a
+  window within each ``(person, month)``, so one person's history is spread
+  over many tasks.
 """
 
 from __future__ import annotations
@@ -175,30 +176,64 @@ def continuous_chains(stays: DataFrame, person: str = "person_id_deid", stay: st
 
     Two stays are linked when one's ``admidate`` lies between the other's
     ``admidate`` and ``disdate + 1`` day inclusive; chains are the connected
-    groups. Sorting a person's stays by admission (longer reach first on the
-    same day), a stay opens a new chain exactly when its admission lies after
-    the furthest ``disdate + 1`` reached so far. A stay without person or
-    dates is a chain of its own. Adds ``chain_id`` (smallest stay id of the
-    chain in text order), ``chain_size``, ``chain_admidate`` and
-    ``chain_disdate``.
+    groups. With a person's stays sorted by admission (longer reach first on
+    the same day, then stay id), a stay opens a new chain exactly when its
+    admission lies after the furthest ``disdate + 1`` reached by the stays
+    before it. A stay without person or dates is a chain of its own. Adds
+    ``chain_id`` (smallest stay id of the chain in text order),
+    ``chain_size``, ``chain_admidate`` and ``chain_disdate``.
+
+    Both running values (furthest reach so far, chains opened so far) are
+    prefix results over a person's sorted stays. Each is split in two: a
+    window over the person's admission months (at most one row per calendar
+    month) carries what earlier months contribute, and a window within each
+    ``(person, month)`` adds the month's own stays. So no task holds a whole
+    person's history, and chain statistics come from an aggregate joined
+    back on ``(person, chain)``.
     """
     complete = F.col(person).isNotNull() & F.col("admidate").isNotNull() & F.col("disdate").isNotNull()
-    reach = F.date_add("disdate", 1)
-    linked = stays.where(complete).withColumn("_reach", reach)
-    order = Window.partitionBy(person).orderBy(F.col("admidate"), F.col("_reach").desc(), F.col(stay))
-    previous_reach = F.max("_reach").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = linked.withColumn(
-        "_opens", F.when(previous_reach.isNull() | (F.col("admidate") > previous_reach), 1).otherwise(0)
-    ).withColumn("_chain", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    chain = Window.partitionBy(person, "_chain")
-    chained = starts.select(
+    linked = stays.where(complete).select(
         *stays.columns,
-        F.min(stay).over(chain).alias("chain_id"),
-        F.count(F.lit(1)).over(chain).alias("chain_size"),
-        F.min("admidate").over(chain).alias("chain_admidate"),
-        F.max("disdate").over(chain).alias("chain_disdate"),
+        F.date_add("disdate", 1).alias("_reach"),
+        _month_number("admidate").alias("_month"),
     )
-    alone = stays.where(~complete | complete.isNull()).select(
+    months = Window.partitionBy(person).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    in_month = Window.partitionBy(person, "_month").orderBy(F.col("admidate"), F.col("_reach").desc(), F.col(stay))
+
+    reach_by_month = linked.groupBy(person, "_month").agg(F.max("_reach").alias("_month_reach"))
+    earlier_reach = reach_by_month.select(
+        person, "_month", F.max("_month_reach").over(months).alias("_earlier_reach")
+    )
+    with_reach = linked.join(earlier_reach, [person, "_month"], "left").withColumn(
+        "_prev_reach",
+        F.greatest(
+            F.col("_earlier_reach"),
+            F.max("_reach").over(in_month.rowsBetween(Window.unboundedPreceding, -1)),
+        ),
+    )
+    opens = with_reach.withColumn(
+        "_opens",
+        F.when(F.col("_prev_reach").isNull() | (F.col("admidate") > F.col("_prev_reach")), 1).otherwise(0),
+    )
+    opens_by_month = opens.groupBy(person, "_month").agg(F.sum("_opens").alias("_month_opens"))
+    earlier_opens = opens_by_month.select(
+        person, "_month", F.sum("_month_opens").over(months).alias("_earlier_opens")
+    )
+    numbered = opens.join(earlier_opens, [person, "_month"], "left").withColumn(
+        "_chain",
+        F.coalesce(F.col("_earlier_opens"), F.lit(0))
+        + F.sum("_opens").over(in_month.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    chain_stats = numbered.groupBy(person, "_chain").agg(
+        F.min(stay).alias("chain_id"),
+        F.count(F.lit(1)).alias("chain_size"),
+        F.min("admidate").alias("chain_admidate"),
+        F.max("disdate").alias("chain_disdate"),
+    )
+    chained = numbered.join(chain_stats, [person, "_chain"]).select(
+        *stays.columns, "chain_id", "chain_size", "chain_admidate", "chain_disdate"
+    )
+    alone = stays.where(~F.coalesce(complete, F.lit(False))).select(
         *stays.columns,
         F.col(stay).alias("chain_id"),
         F.lit(1).cast("bigint").alias("chain_size"),

@@ -255,11 +255,18 @@ def test_chains_follow_transfers(spark):
             ("S3", "p", D(2020, 1, 20), D(2020, 1, 21)),  # gap: new chain
             ("S4", "p", D(2020, 1, 20), D(2020, 1, 18)),  # inverted, same admission day as S3: linked to S3
             ("S5", None, D(2020, 1, 1), D(2020, 1, 2)),
+            ("T1", "q", D(2019, 12, 1), D(2020, 3, 2)),   # long stay reaching into March
+            ("T2", "q", D(2020, 2, 10), D(2020, 2, 11)),  # inside it
+            ("T3", "q", D(2020, 3, 3), D(2020, 3, 4)),    # the day after T1 ends: linked across months
+            ("T4", "q", D(2020, 5, 1), D(2020, 5, 1)),
         ],
         STAY_SCHEMA,
     )
     got = {r["susspellid"]: (r["chain_id"], r["chain_size"]) for r in linkage.continuous_chains(stays).collect()}
-    assert got == {"S1": ("S1", 2), "S2": ("S1", 2), "S3": ("S3", 2), "S4": ("S3", 2), "S5": ("S5", 1)}
+    assert got == {
+        "S1": ("S1", 2), "S2": ("S1", 2), "S3": ("S3", 2), "S4": ("S3", 2), "S5": ("S5", 1),
+        "T1": ("T1", 3), "T2": ("T1", 3), "T3": ("T1", 3), "T4": ("T4", 1),
+    }
 
 
 def test_rule_file_reads_like_the_rule_table(spark, scratch):
