@@ -42,27 +42,36 @@ def diagnosis_code_cleaning(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Null counts per aggregate: whole-stage code generation stops above 100
+# fields, so wide tables are profiled in chunks, each reading only its own
+# columns from the scan.
+NULL_PROFILE_CHUNK = 60
+
+
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows and nulls of every column per table and financial year.
 
-    One aggregate pass per table counts nulls of all columns at once; the
-    per-column rows are then unpivoted from the small per-year result.
+    Each chunk of columns is one compiled aggregate over a pruned scan; the
+    per-column rows are then unpivoted from the small per-year results.
     """
     frames = []
     for name in ACTIVITY_TABLES:
         df = tables.read_table(spark, root, name)
-        aggs = [F.count(F.lit(1)).alias("rows")] + [
-            F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)
-        ]
-        per_year = df.groupBy("fyear").agg(*aggs)
-        pairs = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"))
-            for i, c in enumerate(df.columns)
-        ])
-        frames.append(
-            per_year.select(F.lit(name).alias("table_name"), "fyear", "rows", F.inline(pairs))
-            .select("table_name", "column_name", "fyear", "rows", "nulls")
-        )
+        columns = df.columns
+        for start in range(0, len(columns), NULL_PROFILE_CHUNK):
+            chunk = columns[start:start + NULL_PROFILE_CHUNK]
+            aggs = [F.count(F.lit(1)).alias("rows")] + [
+                F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(chunk)
+            ]
+            per_year = df.groupBy("fyear").agg(*aggs)
+            pairs = F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"))
+                for i, c in enumerate(chunk)
+            ])
+            frames.append(
+                per_year.select(F.lit(name).alias("table_name"), "fyear", "rows", F.inline(pairs))
+                .select("table_name", "column_name", "fyear", "rows", "nulls")
+            )
     return _union(frames)
 
 

@@ -28,6 +28,13 @@ from careweave.sources import tables
 FOUR_HOURS_MINUTES = 240
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the session uses."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def source_glob(path: str) -> str:
     """A streaming file source needs a folder or a glob; a single file becomes a glob of itself."""
     if path.endswith("/") or os.path.isdir(path):
@@ -87,4 +94,7 @@ def stream_emergency_attendance_counts(spark: SparkSession, root: str, work: str
     schema = spark.read.parquet(source).select("procode3", "arrivaldate", "depdur").schema
     query = start_attendance_counts(spark, source, schema, f"{work}/checkpoint", f"{work}/counts")
     query.awaitTermination()
+    if not path_exists(spark, f"{work}/counts"):
+        # Nothing arrived, so no batch wrote a snapshot: the counts are empty.
+        return attendance_counts(spark.createDataFrame([], schema))
     return spark.read.parquet(f"{work}/counts").select("procode3", "arrivaldate", "attendances", "waits_over_4h")
