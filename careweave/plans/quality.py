@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careweave.functions.codes import clean_code, is_well_formed_code
 from careweave.functions.dates import financial_year_of_date
-from careweave.session import checked_broadcast
+from careweave.session import checked_broadcast, materialize
 from careweave.sources import tables
 
 ACTIVITY_TABLES = (tables.INPATIENT, tables.OUTPATIENT, tables.EMERGENCY)
@@ -78,20 +78,39 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct rows and repeated rows per table and financial year.
 
-    One exact all-column aggregate per table counts each distinct row's
-    copies (its partial step folds copies inside each task before the
-    shuffle); a small second aggregate sums them per year.
+    Exact, without shuffling every row in full: rows are first counted per
+    ``(fyear, two independent 64-bit row hashes)``, a narrow aggregate
+    folded on the map side. A hash group of one row is certainly a distinct
+    row. Only rows in groups of two or more (copies, or in principle a hash
+    collision) are regrouped by their full content to count their distinct
+    rows exactly; the candidate groups are broadcast after a size check.
     """
     frames = []
     for name in ACTIVITY_TABLES:
         df = tables.read_table(spark, root, name)
-        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
-        per_year = copies.groupBy("fyear").agg(
-            F.sum("_copies").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
+        row = [F.col(f"`{c}`") for c in df.columns]
+        hashed = df.select("*", F.xxhash64(*row).alias("_h1"), F.hash(*row).cast("bigint").alias("_h2"))
+        groups = materialize(
+            hashed.groupBy("fyear", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+        )
+        per_year = groups.groupBy("fyear").agg(
+            F.sum("_n").cast("bigint").alias("rows"),
+            F.count_if(F.col("_n") == 1).alias("_singles"),
+        )
+        candidates = groups.where(F.col("_n") > 1).select("fyear", "_h1", "_h2")
+        repeated = (
+            hashed.join(checked_broadcast(candidates), ["fyear", "_h1", "_h2"], "left_semi")
+            .drop("_h1", "_h2")
+            .distinct()
+            .groupBy("fyear")
+            .agg(F.count(F.lit(1)).alias("_distinct_repeated"))
+        )
+        counted = per_year.join(repeated, "fyear", "left").select(
+            "fyear", "rows",
+            (F.col("_singles") + F.coalesce(F.col("_distinct_repeated"), F.lit(0))).alias("distinct_rows"),
         )
         frames.append(
-            per_year.select(
+            counted.select(
                 F.lit(name).alias("table_name"), "fyear", "rows", "distinct_rows",
                 (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
             )

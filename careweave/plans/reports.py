@@ -346,9 +346,11 @@ def emergency_investigation_mix(spark: SparkSession, root: str) -> DataFrame:
 def diagnosis_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of three-character diagnosis categories seen together in at least five episodes.
 
-    Each episode's distinct categories are gathered into one sorted set
-    (at most twenty: one per diagnosis slot), and the pairs are generated
-    inside that bounded array rather than by a self-join.
+    Each episode's distinct categories are gathered into one sorted set and
+    the pairs are generated inside that array rather than by a self-join.
+    Rows sharing a year and record key are copies of one episode, so a set
+    holds at most twenty categories (one per diagnosis slot) and an episode
+    at most 190 pairs, however many copies there are.
     """
     diagnoses = slots.inpatient_diagnoses(tables.read_inpatient(spark, root))
     categories = (
