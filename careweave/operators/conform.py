@@ -114,6 +114,28 @@ def cast_columns(df: DataFrame, ints: Iterable[str], floats: Iterable[str]) -> D
     return df.select(*out)
 
 
+def conform_to_catalogue(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast every known column to its catalogue type, so years merge on read.
+
+    Text numbers convert leniently (white space trimmed, a fractional part
+    dropped for whole-number types); a value that does not convert is null.
+    Unknown columns pass unchanged.
+    """
+    current = dict(df.dtypes)
+    out = []
+    for c in df.columns:
+        wanted = types.get(c)
+        if wanted is None or current[c] == wanted:
+            out.append(F.col(f"`{c}`"))
+        elif wanted in ("int", "bigint") and current[c] == "string":
+            out.append(lenient_int(c).cast(wanted).alias(c))
+        elif current[c] == "string":
+            out.append(F.trim(F.col(f"`{c}`")).try_cast(wanted).alias(c))
+        else:
+            out.append(F.col(f"`{c}`").try_cast(wanted).alias(c))
+    return df.select(*out)
+
+
 def stamp_financial_year(df: DataFrame, year: int) -> DataFrame:
     """Set int ``fyear`` for the financial year starting in ``year``, replacing any value."""
     base = df.drop("fyear") if "fyear" in df.columns else df

@@ -186,15 +186,25 @@ def backfill_years(
     Each year is written on its own, replacing only that year, so a failed
     or corrected year is rerun alone. Every column keeps its catalogue type.
     """
+    types = catalog.column_types(dataset.name)
     for year in years:
-        if feed is not None and ds.uses_feed(dataset, year):
-            df = ingest_feed_year(feed, dataset, year)
-        else:
-            df = ingest_csv_year(sources, dataset, year)
-        sinks.replace_year(df, target, financial_year_number(year))
+        df = _load_year(sources, dataset, year, feed)
+        sinks.replace_year(conform.conform_to_catalogue(df, types), target, financial_year_number(year))
     return sinks.read_year_table(spark, target)
 
 
+def _load_year(sources: ExtractSources, dataset: ds.Dataset, year: int, feed: DataFrame | None) -> DataFrame:
+    if feed is not None and ds.uses_feed(dataset, year):
+        return ingest_feed_year(feed, dataset, year)
+    return ingest_csv_year(sources, dataset, year)
+
+
+def feed_years(feed: DataFrame) -> list[int]:
+    """Calendar start years present in a columnar feed (its four-digit ``fyear``; metadata only)."""
+    year_col = next(c for c in feed.columns if c.lower() == "fyear")
+    return sorted({2000 + int(r[0]) // 100 for r in feed.select(year_col).distinct().collect() if r[0] is not None})
+
+
 def _column_order(frames: list[DataFrame]) -> list[str]:
     order: list[str] = []
     for frame in frames:
@@ -253,6 +263,30 @@ def backfill_emergency_bronze(spark: SparkSession, root: str, target: str | None
     return sinks.with_columns_of(table, table.schema, [c for c in order if c in table.columns])
 
 
+def _backfill_with_feed(
+    spark: SparkSession, root: str, dataset: ds.Dataset, feed_table: str, target: str | None, label: str
+) -> DataFrame:
+    sources = ExtractSources.from_tables(spark, root)
+    feed = tables.read_table(spark, root, feed_table)
+    csv_years = [y for y in extract_years(sources.headers, dataset) if not ds.uses_feed(dataset, y)]
+    years = csv_years + [y for y in feed_years(feed) if ds.uses_feed(dataset, y)]
+    target = target or new_work_path(spark, label)
+    table = backfill_years(spark, sources, dataset, years, target, feed=feed)
+    types = catalog.column_types(dataset.name)
+    order = _column_order([conform.conform_to_catalogue(_load_year(sources, dataset, y, feed), types) for y in years])
+    return sinks.with_columns_of(table, table.schema, [c for c in order if c in table.columns])
+
+
+def backfill_inpatient_bronze(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The whole inpatient bronze table: delimited years, then feed years from 2021/22."""
+    return _backfill_with_feed(spark, root, ds.INPATIENT, tables.INPATIENT_FEED, target, "inpatient_bronze")
+
+
+def backfill_outpatient_bronze(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The whole outpatient bronze table: delimited years, then feed years from 2021/22."""
+    return _backfill_with_feed(spark, root, ds.OUTPATIENT, tables.OUTPATIENT_FEED, target, "outpatient_bronze")
+
+
 def extract_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Extract lines that would not load cleanly, with the reason."""
     return extracts.line_problems(

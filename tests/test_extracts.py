@@ -193,3 +193,20 @@ def test_stored_columns_are_alphabetical(spark, scratch):
     files = [f for f in os.listdir(os.path.join(target, "fyear=201920")) if f.endswith(".parquet")]
     stored = pd.read_parquet(os.path.join(target, "fyear=201920", files[0]))
     assert list(stored.columns) == ["alpha", "zeta"]
+
+
+@pytest.mark.parametrize("job,dataset", [(bronze.backfill_inpatient_bronze, ds.INPATIENT), (bronze.backfill_outpatient_bronze, ds.OUTPATIENT)])
+def test_backfill_with_feed_years(spark, sf_small, scratch, job, dataset):
+    table = job(spark, sf_small, os.path.join(scratch, dataset.code))
+    per_year = {r.fyear: r["count"] for r in table.groupBy("fyear").count().collect()}
+    sources = bronze.ExtractSources.from_tables(spark, sf_small)
+    for year in bronze.extract_years(sources.headers, dataset):
+        if not ds.uses_feed(dataset, year):
+            assert per_year[year * 100 + (year + 1) % 100] == len(py_load(sf_small, dataset, year))
+    feed = pd.read_parquet(os.path.join(sf_small, "apc_feed.parquet" if dataset is ds.INPATIENT else "opa_feed.parquet"))
+    for four_digit, rows in feed.groupby("FYEAR").size().items():
+        assert per_year[2000 * 100 + four_digit] == rows
+    types = catalog.column_types(dataset.name)
+    for name, dtype in table.dtypes:
+        if name in types and name != "fyear":  # fyear is stamped as an int on load
+            assert dtype == types[name], name
