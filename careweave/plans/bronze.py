@@ -110,21 +110,28 @@ def extract_sources_from_files(
     )
 
 
-def ingest_csv_year(sources: ExtractSources, dataset: ds.Dataset, year: int) -> DataFrame:
+def ingest_csv_year(
+    sources: ExtractSources, dataset: ds.Dataset, year: int, quarantine: DataFrame | None = None
+) -> DataFrame:
     """One delimited extract year as a bronze-shaped DataFrame.
 
     Steps, each only where the year's rules call for it: header names
     resolved and checked against the catalogue (unknown names fail together),
     typed fields, key rebase, person ids, discharge patch, first-operation
     column, secondary outpatient code columns, area recoding, legacy area
-    columns dropped, and ``fyear`` stamped.
+    columns dropped, and ``fyear`` stamped. With a ``quarantine`` (rows of
+    ``path``/``line_no`` from :func:`extract_line_quarantine`), those lines
+    are set aside and the clean lines load unchanged.
     """
     folder = ds.folder_name(dataset, year)
     resolved = extracts.resolve_header(sources.headers, folder)
     names = [n for n, _ in resolved]
     catalog.check_known(dataset.name, names)
     types = catalog.column_types(dataset.name)
-    df = extracts.parse_lines(sources.folder_lines(folder), names, types, financial_year_number(year))
+    lines = sources.folder_lines(folder)
+    if quarantine is not None:
+        lines = lines.join(quarantine.select("path", "line_no"), ["path", "line_no"], "left_anti")
+    df = extracts.parse_lines(lines, names, types, financial_year_number(year))
     if ds.rebases_keys(dataset, year):
         df = conform.rebase_record_key(df, dataset.key, ds.key_offset(dataset, year))
     if ds.attaches_person_ids(dataset, year):
@@ -287,12 +294,21 @@ def backfill_outpatient_bronze(spark: SparkSession, root: str, target: str | Non
     return _backfill_with_feed(spark, root, ds.OUTPATIENT, tables.OUTPATIENT_FEED, target, "outpatient_bronze")
 
 
-def extract_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Extract lines that would not load cleanly, with the reason."""
-    return extracts.line_problems(
+def extract_line_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Extract lines that would not load cleanly, kept in a quarantine table with the reason.
+
+    The table is written below ``target`` (a new folder under the shared
+    work folder by default) and returned as written; pass it to
+    :func:`ingest_csv_year` to load only the clean lines.
+    """
+    problems = extracts.line_problems(
         tables.read_table(spark, root, tables.EXTRACT_LINES),
         tables.read_table(spark, root, tables.EXTRACT_HEADERS),
     )
+    target = target or new_work_path(spark, "extract_quarantine")
+    schema = problems.schema
+    problems.write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(target)
 
 
 def sidecar_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:

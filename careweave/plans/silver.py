@@ -63,30 +63,32 @@ class SilverTables:
         return f"{self.store.rstrip('/')}/{name}"
 
 
-def _store(spark: SparkSession, store: str | None, label: str) -> SilverTables:
+def silver_store(spark: SparkSession, store: str | None, label: str) -> SilverTables:
+    """The given store, or a new folder under the shared work folder."""
     return SilverTables(store or new_work_path(spark, label))
 
 
+
 # ---- jobs -------------------------------------------------------------------
 
 
 def build_inpatient_episodes_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the silver episode table and return it."""
-    out = _store(spark, store, "inpatient_silver")
+    out = silver_store(spark, store, "inpatient_silver")
     episodes = inpatient_episodes(tables.read_inpatient(spark, root))
     return write_and_read(spark, episodes, out.path("apc"), EPISODE_PARTITIONS)
 
 
 def build_outpatient_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the silver appointment table and return it."""
-    out = _store(spark, store, "outpatient_silver")
+    out = silver_store(spark, store, "outpatient_silver")
     appointments = outpatient_appointments(tables.read_outpatient(spark, root))
     return write_and_read(spark, appointments, out.path("opa"), BASE_PARTITIONS)
 
 
 def build_emergency_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the silver attendance table and return it."""
-    out = _store(spark, store, "emergency_silver")
+    out = silver_store(spark, store, "emergency_silver")
     attendances = emergency_attendances(tables.read_emergency(spark, root))
     return write_and_read(spark, attendances, out.path("aae"), BASE_PARTITIONS)
 
@@ -96,7 +98,7 @@ def refresh_inpatient_silver(spark: SparkSession, root: str, store: str | None =
 
     The report is computed over the episode table just written.
     """
-    out = _store(spark, store, "inpatient_silver")
+    out = silver_store(spark, store, "inpatient_silver")
     bronze = tables.read_inpatient(spark, root)
     episodes = write_and_read(spark, inpatient_episodes(bronze), out.path("apc"), EPISODE_PARTITIONS)
     diagnoses = write_and_read(spark, slots.inpatient_diagnoses(bronze), out.path("apc_diagnoses"), BASE_PARTITIONS)
@@ -126,7 +128,7 @@ def _counts(table: DataFrame) -> DataFrame:
 
 def refresh_outpatient_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild appointments, diagnoses and procedures; return appointment counts."""
-    out = _store(spark, store, "outpatient_silver")
+    out = silver_store(spark, store, "outpatient_silver")
     bronze = tables.read_outpatient(spark, root)
     appointments = write_and_read(spark, outpatient_appointments(bronze), out.path("opa"), BASE_PARTITIONS)
     write_and_read(spark, slots.outpatient_diagnoses(bronze), out.path("opa_diagnoses"), BASE_PARTITIONS)
@@ -136,7 +138,7 @@ def refresh_outpatient_silver(spark: SparkSession, root: str, store: str | None
 
 def refresh_emergency_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild attendances, diagnoses, investigations and treatments; return attendance counts."""
-    out = _store(spark, store, "emergency_silver")
+    out = silver_store(spark, store, "emergency_silver")
     bronze = tables.read_emergency(spark, root)
     attendances = write_and_read(spark, emergency_attendances(bronze), out.path("aae"), BASE_PARTITIONS)
     write_and_read(spark, slots.emergency_diagnoses(bronze), out.path("aae_diagnoses"), BASE_PARTITIONS)

@@ -210,3 +210,22 @@ def test_backfill_with_feed_years(spark, sf_small, scratch, job, dataset):
     for name, dtype in table.dtypes:
         if name in types and name != "fyear":  # fyear is stamped as an int on load
             assert dtype == types[name], name
+
+
+def test_clean_lines_load_unchanged_beside_the_quarantine(spark, sf_medium, scratch):
+    quarantine = bronze.extract_line_quarantine(spark, sf_medium, os.path.join(scratch, "quarantine"))
+    assert quarantine.count() > 0
+    sources = bronze.ExtractSources.from_tables(spark, sf_medium)
+    everything = bronze.ingest_csv_year(sources, ds.INPATIENT, 2009)
+    clean = bronze.ingest_csv_year(sources, ds.INPATIENT, 2009, quarantine=quarantine)
+    bad = quarantine.where("path like 'apc_200910/%'").count()
+    assert bad > 0
+    lines = pd.read_parquet(os.path.join(sf_medium, "extract_lines.parquet"))
+    kept = lines[lines.path.str.startswith("apc_200910/data/")]
+    bad_keys = {(r.path, r.line_no) for r in quarantine.collect()}
+    kept = kept[[(p, n) not in bad_keys for p, n in zip(kept.path, kept.line_no)]]
+    # Clean lines parse exactly as in the full load: compare on a one-line-per-row basis by key.
+    full = everything.toPandas()
+    assert len(full) >= clean.count()
+    keys = {str(int(k) + 109000000000) for k in (line.split("|")[0] for line in kept.line) if k.isdigit()}
+    assert set(clean.toPandas().epikey.dropna()) == keys

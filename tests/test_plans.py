@@ -2,7 +2,10 @@
 
 import pytest
 
-from careweave.plans import bronze, child_tables, comorbidity, reports, spells
+from careweave.operators import comorbidity as scoring
+from careweave.operators import slots
+from careweave.plans import bronze, comorbidity, reports, spells
+from careweave.sources import tables
 
 
 def plan_text(df) -> str:
@@ -15,7 +18,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 @pytest.mark.parametrize(
     "job",
     [
-        comorbidity.comorbidity_scores,
+        comorbidity.comorbidity_score_profile,
+        comorbidity.match_code_prefixes,
         spells.emergency_readmissions_30d,
         spells.days_since_previous_discharge,
         reports.ae_conversion_to_admission,
@@ -32,7 +36,7 @@ def test_no_nested_loop_or_python(spark, sf_small, job):
 
 
 def test_unpivot_scans_once_and_prunes_columns(spark, sf_small):
-    df = child_tables.inpatient_procedures(spark, sf_small)
+    df = slots.inpatient_procedures(tables.read_inpatient(spark, sf_small))
     text = plan_text(df)
     assert text.count("FileScan parquet") == 1
     schema = df._jdf.queryExecution().executedPlan().collectLeaves().head().toString()
@@ -45,6 +49,8 @@ def test_feed_year_filter_reaches_the_scan(spark, sf_small):
 
 
 def test_scoring_broadcasts_the_rules_and_never_shuffles_diagnoses_by_code(spark, sf_small):
-    text = plan_text(comorbidity.comorbidity_scores(spark, sf_small))
+    diagnoses = slots.inpatient_diagnoses(tables.read_inpatient(spark, sf_small))
+    rules = scoring.flatten_rules(tables.read_table(spark, sf_small, tables.COMORBIDITY_RULES))
+    text = plan_text(scoring.comorbidity_scores(diagnoses, rules))
     assert "BroadcastHashJoin" in text
     assert "hashpartitioning(diagnosis" not in text and "hashpartitioning(prefix" not in text
