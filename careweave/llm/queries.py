@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careweave.llm import byte_bpe, decontamination, language_id, quality_rules, secret_scan, toxicity
+from careweave.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    ngram_join,
+    quality_rules,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+)
 from careweave.sources.tables import read_table
 
 
@@ -38,3 +47,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document."""
     return secret_scan.secret_report(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without passages of 13 words or more that an earlier one holds."""
+    return substring_dedup.repeat_report(read_table(spark, root, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similar_documents(read_table(spark, root, "documents"), words=3, percent=90)
