@@ -86,7 +86,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     begun = materialize(texts.mapInArrow(begin, "doc_id long, n_shingles long, fingerprint long, tokens array<long>"))
     copies = begun.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("item"))
     searched = begun.join(copies.select(F.col("item").alias("doc_id")), "doc_id", "left_semi")
-    members = meeting_cells(searched.select(F.col("doc_id").alias("item"), "tokens"))
+    members = meeting_cells(
+        searched.select(F.col("doc_id").alias("item"), F.col("n_shingles").alias("size"), "tokens"), share
+    )
     placed = split_cells(members, CELL_ITEMS).select(F.col("item").alias("doc_id"), "cell", "parts")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

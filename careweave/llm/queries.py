@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from careweave.llm import (
     byte_bpe,
     decontamination,
+    kneser_ney,
     language_id,
+    line_dedup,
     ngram_join,
     quality_rules,
     secret_scan,
@@ -57,3 +59,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.similar_documents(read_table(spark, root, "documents"), words=3, percent=90)
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that nearly repeat an earlier line of any document."""
+    return line_dedup.repeated_lines(read_table(spark, root, "documents"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of each document."""
+    return kneser_ney.score_report(read_table(spark, root, "documents"))

@@ -1,8 +1,8 @@
 """Sets of word shingles in order of rarity, and the cells in which similar sets meet.
 
 For a similarity join all sets follow one order, the rarest shingles first.
-Two sets with a Jaccard similarity of at least t then share one of their first
-``n - ceil(t * n) + 1`` shingles. Sets that are connected through such shared
+Two sets with a Jaccard similarity of at least t then share k of their first
+``n - ceil(t * n) + k`` shingles. Sets that are connected through such shared
 beginnings form a cell; similar sets are always in the same one.
 """
 
@@ -13,21 +13,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careweave.llm.words import hash_words, mix, sequence_hashes, text_bytes, text_groups
 from careweave.session import materialize
 
-COMMON_WORDS = 1 << 17
-_SLOT_BITS = 20
+COMMON_WORDS = 1 << 19
+SHARED = 3
+SHORT_LIST = 16
+_SLOT_BITS = 22
 _RARITY_SHIFT = np.uint64(58)
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
-    """How common words are, as a table of fixed size (1 MB) by their hash.
+    """How common words are, as a table of fixed size (4 MB) by their hash.
 
-    All texts are counted. Each batch reports the words it has often, and the
+    All texts are counted. Each batch reports the words it has twice or more, and the
     most common of all get the logarithm of their count; any other word counts
     as rare. The table only orders shingles, so it cannot change which sets
     are found similar.
@@ -38,7 +40,7 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
             texts = text_bytes(batch.column(0))
             for lo, hi in text_groups(texts, 16 << 20):
                 words, counts = np.unique(hash_words([t.lower() for t in texts[lo:hi]]).hashes, return_counts=True)
-                often = counts >= 8
+                often = counts > 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words[often].view(np.int64)), pa.array(counts[often])], names=["word", "n"]
                 )
@@ -70,9 +72,9 @@ class ShingleSets:
         return mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]]) * (self.sizes > 0)
 
     def beginnings(self, similarity: float) -> "ShingleSets":
-        """The first shingles of each set, one of which any similar set shares."""
+        """The first shingles of each set, ``SHARED`` of which any similar set shares."""
         sizes = self.sizes
-        wanted = np.where(sizes > 0, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
+        wanted = np.minimum(sizes, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + SHARED)
         place = np.arange(len(self.tokens)) - np.repeat(self.bounds[:-1], sizes)
         return ShingleSets(self.tokens[place < np.repeat(wanted, sizes)], np.concatenate(([0], np.cumsum(wanted))))
 
@@ -142,17 +144,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.union(roots).toDF("node", "component")
 
 
-def meeting_cells(beginnings: DataFrame) -> DataFrame:
-    """(item, cell) for each item that shares one of its first shingles with another.
+def meeting_cells(beginnings: DataFrame, similarity: float) -> DataFrame:
+    """(item, cell) for each item that may be similar to another one.
 
-    ``beginnings`` has an item and its array ``tokens``. Items are linked to
-    the least item of each shingle only, so the number of links stays below
-    that of the shingles however many items share one.
+    ``beginnings`` has an item, its ``size`` and the array ``tokens`` of its
+    first shingles. Items that meet under a rare shingle are paired, and pairs
+    of fitting sizes that meet often enough are linked. Under a shingle that
+    more than ``SHORT_LIST`` items share, each is linked to the least of them
+    only. So the number of links stays in proportion to the shingles.
     """
-    stored = beginnings.select("item", F.explode("tokens").alias("token"))
-    least = stored.groupBy("token").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-    edges = stored.join(least, "token").where("item > low").select(F.col("item").alias("a"), F.col("low").alias("b"))
-    return connected_components(edges).toDF("item", "cell")
+    stored = beginnings.select("item", "size", F.explode("tokens").alias("token"))
+    of_token = Window.partitionBy("token")
+    lists = stored.withColumns({"low": F.min("item").over(of_token), "items": F.count(F.lit(1)).over(of_token)})
+    shared = materialize(lists.where("items > 1"))
+    short = shared.where(F.col("items") <= SHORT_LIST).select("token", "item", "size")
+    other = short.toDF("token", "other", "other_size")
+    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    pairs = (
+        short.join(other, "token").where("item > other").where(smaller >= similarity * larger - 1e-9)
+        .groupBy("item", "other").agg(F.count(F.lit(1)).alias("met"), F.first(larger).alias("larger"))
+        .where(F.col("met") >= F.least(F.lit(SHARED), F.ceil(similarity * F.col("larger") - 1e-9)))
+        .select(F.col("item").alias("a"), F.col("other").alias("b"))
+    )
+    stars = shared.where((F.col("items") > SHORT_LIST) & (F.col("item") > F.col("low"))).select("item", "low").distinct()
+    return connected_components(pairs.union(stars)).toDF("item", "cell")
 
 
 def split_cells(members: DataFrame, most: int) -> DataFrame:
