@@ -1,7 +1,7 @@
 """Remove lines that nearly repeat an earlier line, within or across documents.
 
 An exact set-similarity join over lines. The tokens of a line are its distinct
-pairs of neighbouring words, the rarest first. Similar lines meet in cells by
+runs of five words, the rarest first. Similar lines meet in cells by
 their first tokens (see ``shingle_sets``); there the prefix, length and
 positional filters leave few candidates, whose Jaccard similarity is computed.
 """
@@ -15,23 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.shingle_sets import CellIndex, ShingleSets, meeting_cells, shingle_sets, split_cells, word_rarity
+from careweave.llm.shingle_sets import CellIndex, ShingleSets, meeting_cells, shingle_counts, shingle_sets, split_cells
 from careweave.llm.words import hash_words, text_bytes, text_groups
 from careweave.session import materialize
 
 PERCENT = 80
-LEAST_TOKENS = 5
+LEAST_TOKENS = 4
+TOKEN_WORDS = 5
 CELL_LINES = 20_000
 
 
-def line_sets(texts: list[bytes], rarity: np.ndarray) -> tuple[ShingleSets, np.ndarray]:
+def line_sets(texts: list[bytes], common: np.ndarray) -> tuple[ShingleSets, np.ndarray]:
     """Token sets of all lines of the texts, and the number of each text's first line."""
     words = hash_words([text.lower() for text in texts])
     breaks = np.flatnonzero(np.frombuffer(b"\n".join(texts), dtype=np.uint8) == 10)
     line = np.searchsorted(breaks, words.starts)
     begins = np.concatenate(([0], np.cumsum([len(text) + 1 for text in texts])))
     first = np.searchsorted(breaks, begins[:-1])
-    return shingle_sets(words.hashes, line, len(breaks) + 1, 2, rarity), np.append(first, len(breaks) + 1)
+    return shingle_sets(words.hashes, line, len(breaks) + 1, TOKEN_WORDS, common), np.append(first, len(breaks) + 1)
 
 
 def earlier_matches(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -73,13 +74,13 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_tokens: int =
     with fewer than ``least_tokens`` distinct tokens always stay, and so do
     null and empty texts. ``doc_id`` must be unique and not null.
     """
-    rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
+    common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, TOKEN_WORDS))
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), text_bytes(batch.column(1))
             for lo, hi in text_groups(texts):
-                sets, first = line_sets(texts[lo:hi], rarity.value)
+                sets, first = line_sets(texts[lo:hi], common.value)
                 sizes, prints = sets.sizes, sets.fingerprints()
                 use = np.flatnonzero(sizes >= least_tokens)
                 _, new = np.unique(prints[use], return_index=True)
@@ -113,7 +114,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_tokens: int =
         for batch in batches:
             texts = text_bytes(batch.column(1))
             for lo, hi in text_groups(texts):
-                sets, first = line_sets(texts[lo:hi], rarity.value)
+                sets, first = line_sets(texts[lo:hi], common.value)
                 rows = [
                     (batch.column(0)[i].as_py(), line["line"], line["cell"], line["parts"], line["item"], sets.of(first[i - lo] + line["line"]).view(np.int64))
                     for i in range(lo, hi) for line in batch.column(2)[i].as_py()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.shingle_sets import CellIndex, connected_components, meeting_cells, shingle_sets, split_cells, word_rarity
+from careweave.llm.shingle_sets import CellIndex, connected_components, meeting_cells, shingle_counts, shingle_sets, split_cells
 from careweave.llm.words import hash_words, text_bytes, text_groups
 from careweave.session import materialize
 
@@ -66,14 +66,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    rarity = spark.sparkContext.broadcast(word_rarity(docs))
+    common = spark.sparkContext.broadcast(shingle_counts(docs, words))
     share = percent / 100
 
     def sets_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, object]]:
         values = text_bytes(batch.column(1))
         for lo, hi in text_groups(values):
             found = hash_words([t.lower() for t in values[lo:hi]])
-            yield lo, hi, shingle_sets(found.hashes, found.doc, hi - lo, words, rarity.value)
+            yield lo, hi, shingle_sets(found.hashes, found.doc, hi - lo, words, common.value)
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

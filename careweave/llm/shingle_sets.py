@@ -19,38 +19,39 @@ from pyspark.sql import functions as F
 from careweave.llm.words import hash_words, mix, sequence_hashes, text_bytes, text_groups
 from careweave.session import materialize
 
-COMMON_WORDS = 1 << 19
+COMMON_SHINGLES = 1 << 19
 SHARED = 3
 SHORT_LIST = 16
 _SLOT_BITS = 22
 _RARITY_SHIFT = np.uint64(58)
 
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """How common words are, as a table of fixed size (4 MB) by their hash.
+def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How common shingles are, as a table of fixed size (4 MB) by their hash.
 
-    All texts are counted. Each batch reports the words it has twice or more, and the
-    most common of all get the logarithm of their count; any other word counts
-    as rare. The table only orders shingles, so it cannot change which sets
-    are found similar.
+    All texts are counted. Each few megabytes of text report the shingles that
+    they have twice or more, and the most common of all get the logarithm of
+    their count; any other shingle counts as rare. The table only orders
+    shingles, so it cannot change which sets are found similar.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch.column(0))
             for lo, hi in text_groups(texts, 16 << 20):
-                words, counts = np.unique(hash_words([t.lower() for t in texts[lo:hi]]).hashes, return_counts=True)
+                words = hash_words([t.lower() for t in texts[lo:hi]]).hashes
+                shingles, counts = np.unique(sequence_hashes(words, size), return_counts=True)
                 often = counts > 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words[often].view(np.int64)), pa.array(counts[often])], names=["word", "n"]
+                    [pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"]
                 )
 
     common = (
-        docs.select("text").mapInArrow(count, "word long, n long")
-        .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+        docs.select("text").mapInArrow(count, "shingle long, n long")
+        .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
     )
     table = np.zeros(1 << _SLOT_BITS, dtype=np.uint8)
-    slots = common.column("word").to_numpy().view(np.uint64) >> np.uint64(64 - _SLOT_BITS)
+    slots = common.column("shingle").to_numpy().view(np.uint64) >> np.uint64(64 - _SLOT_BITS)
     np.maximum.at(table, slots, np.log2(1 + common.column("n").to_numpy()).astype(np.uint8))
     return table
 
@@ -82,13 +83,12 @@ class ShingleSets:
         return self.tokens[self.bounds[i] : self.bounds[i + 1]]
 
 
-def shingle_sets(words: np.ndarray, item: np.ndarray, n_items: int, size: int, rarity: np.ndarray) -> ShingleSets:
+def shingle_sets(words: np.ndarray, item: np.ndarray, n_items: int, size: int, common: np.ndarray) -> ShingleSets:
     """Distinct shingles of ``size`` words within each item; a shorter item is one shingle.
 
-    ``item`` numbers the words' items in ascending order. A shingle is as rare
-    as its rarest word.
+    ``item`` numbers the words' items in ascending order; ``common`` is the
+    table made by :func:`shingle_counts`.
     """
-    common = rarity[words >> np.uint64(64 - _SLOT_BITS)]
     counts = np.bincount(item, minlength=n_items)
     firsts = np.concatenate(([0], np.cumsum(counts)))[:-1]
     tokens, owners = [], []
@@ -96,10 +96,8 @@ def shingle_sets(words: np.ndarray, item: np.ndarray, n_items: int, size: int, r
         hashes = sequence_hashes(words, length)
         if not len(hashes):
             continue
-        least = common[: len(hashes)]
-        for k in range(1, length):
-            least = np.minimum(least, common[k : k + len(hashes)])
-        marked = (hashes >> np.uint64(6)) | (least.astype(np.uint64) << _RARITY_SHIFT)
+        often = common[hashes >> np.uint64(64 - _SLOT_BITS)].astype(np.uint64)
+        marked = (hashes >> np.uint64(6)) | (often << _RARITY_SHIFT)
         if length < size:
             own = np.flatnonzero(counts == length)
             tokens.append(marked[firsts[own]])
