@@ -93,21 +93,17 @@ def shingle_sets(words: np.ndarray, item: np.ndarray, n_items: int, size: int, c
     firsts = np.concatenate(([0], np.cumsum(counts)))[:-1]
     tokens, owners = [], []
     for length in range(1, size + 1):
-        hashes = sequence_hashes(words, length)
-        if not len(hashes):
-            continue
-        often = common[hashes >> np.uint64(64 - _SLOT_BITS)].astype(np.uint64)
-        marked = (hashes >> np.uint64(6)) | (often << _RARITY_SHIFT)
         if length < size:
-            own = np.flatnonzero(counts == length)
-            tokens.append(marked[firsts[own]])
-            owners.append(own)
+            owner = np.flatnonzero(counts == length)
+            own = words[(firsts[owner][:, None] + np.arange(length)).ravel()]
+            hashes = sequence_hashes(own, length)[::length]
         else:
-            whole = item[: len(hashes)] == item[length - 1 :]
-            tokens.append(marked[whole])
-            owners.append(item[: len(hashes)][whole].astype(np.int64))
-    if not tokens:
-        return ShingleSets(np.zeros(0, np.uint64), np.zeros(n_items + 1, np.int64))
+            hashes = sequence_hashes(words, length)
+            whole = item[: len(hashes)] == item[length - 1 :] if len(hashes) else np.zeros(0, bool)
+            hashes, owner = hashes[whole], item[: len(hashes)][whole].astype(np.int64)
+        often = common[hashes >> np.uint64(64 - _SLOT_BITS)].astype(np.uint64)
+        tokens.append((hashes >> np.uint64(6)) | (often << _RARITY_SHIFT))
+        owners.append(owner)
     token, owner = np.concatenate(tokens), np.concatenate(owners)
     order = np.lexsort((token, owner))
     token, owner = token[order], owner[order]
