@@ -11,7 +11,6 @@ rows, line rows, sidecars and lookups under one root) or the raw files.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -73,9 +72,10 @@ def extract_sources_from_files(
     """Sources read from raw extract folders below ``root``.
 
     Each folder has its header file and ``data/``; sidecars sit beside them
-    as ``<folder>/<folder>_mpsid.parquet`` (``record_key``/``tokenid``) and
+    as ``<folder>/<folder>_mpsid.parquet`` (the dataset's own key and ``tokenid``) and
     ``apc_<fyear>/apc_<fyear>_dismeth.csv.gz`` (``epikey``/``dismeth``).
-    Only the sidecars present are read.
+    The sidecars that a year needs are read from any storage Spark reaches,
+    and a missing one is an error.
     """
     base = root.rstrip("/")
     headers = extracts.read_header_files(spark, base, folders)
@@ -83,16 +83,17 @@ def extract_sources_from_files(
     token_frames, patch_frames = [], []
     for folder in folders:
         code, fyear = folder.split("_")
+        dataset, year = ds.BY_CODE[code], int(fyear) // 100
         tokens_path = f"{base}/{folder}/{folder}_mpsid.parquet"
         patch_path = f"{base}/{folder}/{folder}_dismeth.csv.gz"
-        if os.path.exists(tokens_path):
+        if ds.attaches_person_ids(dataset, year):
             token_frames.append(
                 spark.read.parquet(tokens_path).select(
-                    F.col("record_key").cast("string"), F.col("tokenid").cast("string"),
+                    F.col(dataset.key).cast("string").alias("record_key"), F.col("tokenid").cast("string"),
                     F.lit(code).alias("dataset"), F.lit(int(fyear)).alias("fyear"),
                 )
             )
-        if os.path.exists(patch_path):
+        if ds.patches_discharge_method(dataset, year):
             patch_frames.append(
                 spark.read.option("header", True).csv(patch_path).select(
                     "epikey", "dismeth", F.lit(int(fyear)).alias("fyear")

@@ -29,8 +29,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table by name from a root folder."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one stored table by name from a root folder, with the columns of all its years."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
 
 
 def read_inpatient(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,11 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from careweave import datasets as ds
 from careweave.plans import bronze
-from careweave.sources import tables
+from careweave.sources import sinks, tables
 
 from oracle import rows_of
 
@@ -27,7 +28,7 @@ def _write_folder(root, out, folder, fyear, code):
     tokens = pd.read_parquet(os.path.join(root, "person_tokens.parquet"))
     tokens = tokens[(tokens.dataset == code) & (tokens.fyear == fyear)][["record_key", "tokenid"]]
     if len(tokens):
-        tokens.to_parquet(os.path.join(out, folder, f"{folder}_mpsid.parquet"), index=False)
+        tokens.rename(columns={"record_key": ds.BY_CODE[code].key}).to_parquet(os.path.join(out, folder, f"{folder}_mpsid.parquet"), index=False)
     patch = pd.read_parquet(os.path.join(root, "dismeth_patch.parquet"))
     patch = patch[patch.fyear == fyear][["epikey", "dismeth"]]
     if code == "apc" and len(patch):
@@ -35,13 +36,14 @@ def _write_folder(root, out, folder, fyear, code):
             patch.to_csv(fh, index=False)
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
 @pytest.mark.parametrize("dataset,year", [(ds.INPATIENT, 2009), (ds.INPATIENT, 2019), (ds.EMERGENCY, 2011), (ds.OUTPATIENT, 2011)])
-def test_files_load_like_rows(spark, sf_medium, scratch, dataset, year):
+def test_files_load_like_rows(spark, sf_medium, scratch, dataset, year, scheme):
     fyear = year * 100 + (year + 1) % 100
     folder = f"{dataset.code}_{fyear}"
     _write_folder(sf_medium, scratch, folder, fyear, dataset.code)
     sources = bronze.extract_sources_from_files(
-        spark, scratch, [folder],
+        spark, f"{scheme}{scratch}", [folder],
         tables.read_table(spark, sf_medium, tables.DISTRICT_LOOKUP),
         tables.read_table(spark, sf_medium, tables.REGION_LOOKUP),
     )
@@ -49,3 +51,19 @@ def test_files_load_like_rows(spark, sf_medium, scratch, dataset, year):
     from_rows = bronze.ingest_csv_year(bronze.ExtractSources.from_tables(spark, sf_medium), dataset, year)
     assert from_files.columns == from_rows.columns
     assert rows_of(from_files.toPandas(), from_files.columns) == rows_of(from_rows.toPandas(), from_rows.columns)
+
+
+def test_a_missing_person_id_file_fails_the_load(spark, sf_medium, scratch):
+    folder = "apc_200910"
+    _write_folder(sf_medium, scratch, folder, 200910, "none")
+    lookups = [tables.read_table(spark, sf_medium, name) for name in (tables.DISTRICT_LOOKUP, tables.REGION_LOOKUP)]
+    with pytest.raises(AnalysisException):
+        bronze.extract_sources_from_files(spark, scratch, [folder], *lookups)
+
+
+def test_reading_a_table_by_year_keeps_the_columns_of_every_year(spark, scratch):
+    target = tables.table_path(scratch, tables.INPATIENT)
+    sinks.replace_year(spark.createDataFrame([("1", "a")], "epikey string, early string"), target, 199900)
+    sinks.replace_year(spark.createDataFrame([("2", "b")], "epikey string, late string"), target, 202122)
+    found = tables.read_inpatient(spark, scratch)
+    assert set(found.columns) == {"epikey", "early", "late", "fyear"} and found.count() == 2
