@@ -25,4 +25,6 @@ r AS (
               WHEN dataset = 'apc' AND nm = 'respect06' THEN 'respct06'
               ELSE nm END AS column_name
   FROM f)
-SELECT path, dataset, fyear, position, source_name, column_name, column_name IN ('soal', 'soam') AS dropped FROM r
+SELECT path, dataset, fyear, position, source_name, column_name, 
+  column_name = 'soal' OR (column_name = 'soam' AND bool_or(column_name = 'soal') OVER (PARTITION BY path)) AS dropped
+FROM r

@@ -102,6 +102,22 @@ def attendance_counts(spark: SparkSession, root: str) -> DataFrame:
     return order_report(counts, ["fyear", "procode3"])
 
 
+def outpatient_did_not_attend_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of appointments not attended, per year, provider and treatment specialty.
+
+    Missed appointments are those the patient did not attend (3) or came too
+    late for (7); cancelled and unknown ones do not count at all.
+    """
+    missed = F.col("attended").isin("3", "7")
+    return (
+        tables.read_outpatient(spark, root)
+        .where(missed | F.col("attended").isin("5", "6"))
+        .groupBy("fyear", "procode3", "tretspef")
+        .agg(F.count(F.lit(1)).alias("appointments"), F.count_if(missed).alias("not_attended"))
+        .withColumn("rate", F.col("not_attended") / F.col("appointments"))
+    )
+
+
 def age_band(age="admiage") -> F.Column:
     """Five-year band from 0 to 85, 90 for 90 and above, null for null or negative ages."""
     a = F.col(age)

@@ -37,7 +37,7 @@ INPATIENT_RENAMES = (
     ("pctorgig06", "pctorig06"),
     ("respect06", "respct06"),
 )
-# Legacy area columns that loading removes when they keep their old name.
+# Legacy area columns that loading removes from a header whose soal keeps its name.
 DROPPED_LEGACY = ("soal", "soam")
 
 CATALOGUE_OF = {"apc": "inpatient", "opa": "outpatient", "ae": "emergency"}
@@ -84,9 +84,10 @@ def parse_headers(headers: DataFrame) -> DataFrame:
     for old, new in INPATIENT_RENAMES:
         name = F.when((F.col("dataset") == "apc") & (F.col("_name") == old), F.lit(new)).otherwise(name)
     resolved = named.withColumn("column_name", name)
+    keeps_soal = F.max(F.col("column_name") == "soal").over(per_header)
     return resolved.select(
         "path", "dataset", "fyear", "position", "source_name", "column_name",
-        F.col("column_name").isin(*DROPPED_LEGACY).alias("dropped"),
+        (F.col("column_name").isin(*DROPPED_LEGACY) & keeps_soal).alias("dropped"),
     )
 
 
