@@ -21,7 +21,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.words import hash_words, mix, text_bytes, text_groups
+from careweave.llm.words import hash_words, mix, part_of, text_bytes, text_groups
 from careweave.session import materialize, new_work_path
 
 START, END = mix(np.array([3, 5], dtype=np.uint64))
@@ -50,11 +50,6 @@ def pair_hash(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xD6E8FEB86659FD93) + token)
 
 
-def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The hash range, of ``parts`` equal ones, that each hash falls in."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-
-
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) if len(starts) else np.zeros(0, np.int64)
 

@@ -8,16 +8,13 @@ positional filters leave few candidates, whose Jaccard similarity is computed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.shingle_sets import CellIndex, ShingleSets, meeting_cells, shingle_counts, shingle_sets, split_cells
-from careweave.llm.words import hash_words, text_bytes, text_groups
-from careweave.session import materialize
+from careweave.llm.shingle_sets import CellIndex, DividedTexts, search_similar, shingle_counts, shingle_sets
+from careweave.llm.words import hash_words
 
 PERCENT = 80
 LEAST_TOKENS = 4
@@ -25,14 +22,17 @@ TOKEN_WORDS = 5
 CELL_LINES = 20_000
 
 
-def line_sets(texts: list[bytes], common: np.ndarray) -> tuple[ShingleSets, np.ndarray]:
-    """Token sets of all lines of the texts, and the number of each text's first line."""
+def line_sets(texts: list[bytes], common: np.ndarray) -> DividedTexts:
+    """Token sets of all lines of the texts."""
     words = hash_words([text.lower() for text in texts])
     breaks = np.flatnonzero(np.frombuffer(b"\n".join(texts), dtype=np.uint8) == 10)
-    line = np.searchsorted(breaks, words.starts)
-    begins = np.concatenate(([0], np.cumsum([len(text) + 1 for text in texts])))
-    first = np.searchsorted(breaks, begins[:-1])
-    return shingle_sets(words.hashes, line, len(breaks) + 1, TOKEN_WORDS, common), np.append(first, len(breaks) + 1)
+    n_lines = len(breaks) + 1
+    words_before = np.append(np.searchsorted(words.starts, breaks), len(words.starts))
+    line = np.repeat(np.arange(n_lines), np.diff(words_before, prepend=0))
+    begins = np.cumsum([0, *[len(text) + 1 for text in texts[:-1]]])
+    first = np.searchsorted(breaks, begins)
+    text = np.repeat(np.arange(len(texts)), np.diff(first, append=n_lines))
+    return DividedTexts(shingle_sets(words.hashes, line, n_lines, TOKEN_WORDS, common), text, np.arange(n_lines) - first[text])
 
 
 def earlier_matches(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -76,69 +76,17 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_tokens: int =
     """
     common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, TOKEN_WORDS))
 
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), text_bytes(batch.column(1))
-            for lo, hi in text_groups(texts):
-                sets, first = line_sets(texts[lo:hi], common.value)
-                sizes, prints = sets.sizes, sets.fingerprints()
-                use = np.flatnonzero(sizes >= least_tokens)
-                _, new = np.unique(prints[use], return_index=True)
-                starts = sets.beginnings(percent / 100)
-                wanted = np.zeros(len(sizes), bool)
-                wanted[use[new]] = True
-                kept = starts.tokens[np.repeat(wanted, starts.sizes)]
-                bounds = np.concatenate(([0], np.cumsum((starts.sizes * wanted)[use]))).astype(np.int32)
-                doc = np.searchsorted(first, use, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[lo:hi][doc]), pa.array((use - first[doc]).astype(np.int32)),
-                        pa.array(prints[use].view(np.int64)), pa.array(sizes[use].astype(np.int32)),
-                        pa.ListArray.from_arrays(bounds, pa.array(kept.view(np.int64))),
-                    ],
-                    names=["doc_id", "line", "item", "size", "tokens"],
-                )
-
-    texts = docs.select("doc_id", "text")
-    begun = materialize(texts.mapInArrow(begin, "doc_id long, line int, item long, size int, tokens array<long>"))
-    # Equal lines are one item; only the first of a batch brought its tokens along.
-    items = begun.groupBy("item", "size").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max("tokens").alias("tokens"))
-    members = split_cells(meeting_cells(items.select("item", "size", "tokens"), percent / 100), CELL_LINES)
-    firsts = begun.groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    placed = (
-        members.join(firsts, "item").groupBy(F.col("first.doc_id").alias("doc_id"))
-        .agg(F.collect_list(F.struct("first.line", "item", "cell", "parts")).alias("lines"))
-    )
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = text_bytes(batch.column(1))
-            for lo, hi in text_groups(texts):
-                sets, first = line_sets(texts[lo:hi], common.value)
-                rows = [
-                    (batch.column(0)[i].as_py(), line["line"], line["cell"], line["parts"], line["item"], sets.of(first[i - lo] + line["line"]).view(np.int64))
-                    for i in range(lo, hi) for line in batch.column(2)[i].as_py()
-                ]
-                names = ["doc_id", "line", "cell", "parts", "item", "tokens"]
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.string()), pa.int64(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(zip(*rows), kinds)], names=names)
-
     def search(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("line", "ascending")])
+        table = table.sort_by([("doc_id", "ascending"), ("place", "ascending")])
         sets = [s.values.to_numpy().view(np.uint64) for s in table.column("tokens").combine_chunks()]
-        return table.select(["item"]).filter(pa.array(earlier_matches(sets, percent)))
+        return table.select(["doc_id", "place"]).filter(pa.array(earlier_matches(sets, percent)))
 
-    near = (
-        texts.join(placed, "doc_id")
-        .mapInArrow(full_sets, "doc_id long, line int, cell long, parts array<string>, item long, tokens array<long>")
-        .select("doc_id", "line", "cell", F.explode("parts").alias("part"), "item", "tokens")
-        .groupBy("cell", "part").applyInArrow(search, "item long").distinct().withColumn("near", F.lit(True))
-    )
-    verdicts = firsts.join(near, "item", "left")
-    return (
-        begun.select("doc_id", "line", "item").join(verdicts, "item")
-        .where(F.col("near") | (F.struct("doc_id", "line") > F.col("first"))).select("doc_id", "line")
+    members, near = search_similar(
+        docs, lambda texts: line_sets(texts, common.value), least_tokens, percent / 100, CELL_LINES, search, "doc_id long, place int"
     )
+    # Only the first of equal lines was searched; the others repeat it in any case.
+    copies = members.where("not first").select("doc_id", "place")
+    return copies.union(near.distinct()).toDF("doc_id", "line")
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

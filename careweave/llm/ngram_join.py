@@ -8,16 +8,13 @@ still reach the required overlap are looked up in the long ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.shingle_sets import CellIndex, connected_components, meeting_cells, shingle_counts, shingle_sets, split_cells
-from careweave.llm.words import hash_words, text_bytes, text_groups
-from careweave.session import materialize
+from careweave.llm.shingle_sets import CellIndex, DividedTexts, connected_components, search_similar, shingle_counts, shingle_sets
+from careweave.llm.words import hash_words
 
 CELL_ITEMS = 4000
 
@@ -64,60 +61,27 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     stay alone. Equal sets are joined first and searched once, so copies cost
     no pairs. ``doc_id`` must be unique and not null.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
-    common = spark.sparkContext.broadcast(shingle_counts(docs, words))
-    share = percent / 100
-
-    def sets_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, object]]:
-        values = text_bytes(batch.column(1))
-        for lo, hi in text_groups(values):
-            found = hash_words([t.lower() for t in values[lo:hi]])
-            yield lo, hi, shingle_sets(found.hashes, found.doc, hi - lo, words, common.value)
-
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, sets in sets_of(batch):
-                first = sets.beginnings(share)
-                tokens = pa.ListArray.from_arrays(first.bounds.astype(np.int32), pa.array(first.tokens.view(np.int64)))
-                columns = [pa.array(sets.sizes), pa.array(sets.fingerprints().view(np.int64)), tokens]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], *columns], names=["doc_id", "n_shingles", "fingerprint", "tokens"])
-
-    begun = materialize(texts.mapInArrow(begin, "doc_id long, n_shingles long, fingerprint long, tokens array<long>"))
-    copies = begun.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("item"))
-    searched = begun.join(copies.select(F.col("item").alias("doc_id")), "doc_id", "left_semi")
-    members = meeting_cells(
-        searched.select(F.col("doc_id").alias("item"), F.col("n_shingles").alias("size"), "tokens"), share
-    )
-    placed = split_cells(members, CELL_ITEMS).select(F.col("item").alias("doc_id"), "cell", "parts")
+    common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, sets in sets_of(batch):
-                tokens = pa.ListArray.from_arrays(sets.bounds.astype(np.int32), pa.array(sets.tokens.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[lo:hi], batch.column(2)[lo:hi], batch.column(3)[lo:hi], tokens], names=["item", "cell", "parts", "tokens"]
-                )
+    def divide(texts: list[bytes]) -> DividedTexts:
+        found = hash_words([text.lower() for text in texts])
+        sets = shingle_sets(found.hashes, found.doc, len(texts), words, common.value)
+        return DividedTexts(sets, np.arange(len(texts)), np.zeros(len(texts), dtype=np.int32))
 
     def search(table: pa.Table) -> pa.Table:
-        table = table.sort_by("item")
+        table = table.sort_by("doc_id")
         sets = [s.values.to_numpy().view(np.uint64) for s in table.column("tokens").combine_chunks()]
-        items = table.column("item").to_numpy()
-        first = items[groups_in_cell(sets, percent)]
-        linked = first != items
-        return pa.table({"a": items[linked], "b": first[linked]})
-
-    links = (
-        texts.join(placed, "doc_id").mapInArrow(full_sets, "item long, cell long, parts array<string>, tokens array<long>")
-        .select("item", "cell", F.explode("parts").alias("part"), "tokens")
-        .groupBy("cell", "part").applyInArrow(search, "a long, b long")
-    )
-    groups = connected_components(links)
-    named = copies.join(groups.withColumnRenamed("node", "item"), "item", "left").select(
-        "fingerprint", "n_shingles", F.coalesce("component", "item").alias("component_id")
-    )
-    return begun.select("doc_id", "n_shingles", "fingerprint").join(named, ["fingerprint", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        ids = table.column("doc_id").to_numpy()
+        first = ids[groups_in_cell(sets, percent)]
+        linked = first != ids
+        return pa.table({"a": ids[linked], "b": first[linked]})
+
+    members, links = search_similar(docs, divide, 1, percent / 100, CELL_ITEMS, search, "a long, b long")
+    groups = connected_components(links).toDF("doc_id", "component_id")
+    named = members.where("first").join(groups, "doc_id", "left").select("item", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = members.join(named, "item").select("doc_id", "size", "component_id")
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 

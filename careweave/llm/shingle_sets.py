@@ -4,26 +4,29 @@ For a similarity join all sets follow one order, the rarest shingles first.
 Two sets with a Jaccard similarity of at least t then share k of their first
 ``n - ceil(t * n) + k`` shingles. Sets that are connected through such shared
 beginnings form a cell; similar sets are always in the same one.
+
+Sets and first shingles travel as packed arrays, one row for each hash range
+and few megabytes of text, so that Spark shuffles bytes, not a row a shingle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.words import hash_words, mix, sequence_hashes, text_bytes, text_groups
+from careweave.llm.words import U64, hash_words, mix, part_of, sequence_hashes, text_bytes, text_groups
 from careweave.session import materialize
 
 COMMON_SHINGLES = 1 << 19
 SHARED = 3
 SHORT_LIST = 16
 _SLOT_BITS = 22
-_RARITY_SHIFT = np.uint64(58)
+_RARITY_SHIFT, _RARITY_BITS = np.uint64(58), np.uint64(6)
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -83,6 +86,17 @@ class ShingleSets:
         return self.tokens[self.bounds[i] : self.bounds[i + 1]]
 
 
+def _by_owner(token: np.ndarray, owner: np.ndarray, n_items: int) -> np.ndarray:
+    """Order by owner, then token: one sort of both in 64 bits, or two where the cut tokens tie."""
+    bits = n_items.bit_length()
+    key = (owner.astype(U64) << U64(64 - bits)) | (token >> U64(bits))
+    order = np.argsort(key)
+    tied = np.flatnonzero(np.diff(key[order]) == 0)
+    if (token[order[tied]] > token[order[tied + 1]]).any():
+        return np.lexsort((token, owner))
+    return order
+
+
 def shingle_sets(words: np.ndarray, item: np.ndarray, n_items: int, size: int, common: np.ndarray) -> ShingleSets:
     """Distinct shingles of ``size`` words within each item; a shorter item is one shingle.
 
@@ -105,7 +119,7 @@ def shingle_sets(words: np.ndarray, item: np.ndarray, n_items: int, size: int, c
         tokens.append((hashes >> np.uint64(6)) | (often << _RARITY_SHIFT))
         owners.append(owner)
     token, owner = np.concatenate(tokens), np.concatenate(owners)
-    order = np.lexsort((token, owner))
+    order = _by_owner(token, owner, n_items)
     token, owner = token[order], owner[order]
     new = np.ones(len(token), bool)
     new[1:] = (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])
@@ -138,44 +152,201 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.union(roots).toDF("node", "component")
 
 
-def meeting_cells(beginnings: DataFrame, similarity: float) -> DataFrame:
-    """(item, cell) for each item that may be similar to another one.
+@dataclass
+class DividedTexts:
+    """The sets of some texts, in order, with each one's text and its place in that text."""
+
+    sets: ShingleSets
+    text: np.ndarray
+    place: np.ndarray
+
+
+# Packed rows: (item, doc_id, place, size) of sets and of copies, which follow an
+# equal set of the same texts; (token, item, size) of tokens; (item, other) of links.
+_PACKED = "kind string, part int, one binary, two binary, three binary, four binary"
+_COLUMNS = {
+    "sets": (U64, np.int64, np.int32, np.int32), "copies": (U64, np.int64, np.int32, np.int32),
+    "tokens": (U64, U64, np.int32), "links": (U64, U64),
+}
+_MERGED = "doc_id long, place int, size int, first boolean, item long, other long, met int, need int"
+_MERGED_KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+
+
+def _new(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted columns hold other values than in the row before."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    if len(new):
+        new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return new
+
+
+def _packed(kind: str, part: int, *columns: np.ndarray) -> tuple:
+    values = [column.astype(t).tobytes() for column, t in zip(columns, _COLUMNS[kind])]
+    return kind, part, *values, *[None] * (4 - len(values))
+
+
+def _by_range(kind: str, parts: int, hashes: np.ndarray, *columns: np.ndarray) -> list[tuple]:
+    """A packed row for each range of the hashes, which are sorted."""
+    cuts = np.searchsorted(part_of(hashes, parts), np.arange(parts + 1))
+    return [_packed(kind, p, *[c[a:b] for c in columns]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+
 
-    ``beginnings`` has an item, its ``size`` and the array ``tokens`` of its
-    first shingles. Items that meet under a rare shingle are paired, and pairs
-    of fitting sizes that meet often enough are linked. Under a shingle that
-    more than ``SHORT_LIST`` items share, each is linked to the least of them
-    only. So the number of links stays in proportion to the shingles.
+def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity: float, parts: int) -> list[tuple]:
+    """Packed rows of all sets with ``least`` shingles or more, and of their first shingles.
+
+    Of equal sets one brings its shingles along. A shingle that many of the
+    sets share is sent for the first few; the others are linked to the first.
+    """
+    sets, text, place = divided.sets, divided.text, divided.place
+    size, item = sets.sizes, sets.fingerprints()
+    use = np.flatnonzero(size >= least)
+    if not len(use):
+        return []
+    use = use[np.lexsort((place[use], ids[text[use]], item[use]))]
+    new = _new(item[use])
+    first, again = use[new], use[~new]
+    anywhere = int(mix(ids[:1])[0] % U64(parts))
+    rows = _by_range("sets", parts, item[first], item[first], ids[text[first]], place[first], size[first])
+    if len(again):
+        rows.append(_packed("copies", anywhere, item[again], ids[text[again]], place[again], size[again]))
+    starts, wanted = sets.beginnings(similarity), np.zeros(len(size), dtype=bool)
+    wanted[first] = True
+    token = starts.tokens[np.repeat(wanted, starts.sizes)] << _RARITY_BITS
+    owner = np.repeat(np.flatnonzero(wanted), starts.sizes[wanted])
+    order = np.argsort(token)
+    token, owner = token[order], owner[order]
+    begins = np.flatnonzero(_new(token))
+    lead = np.repeat(begins, np.diff(begins, append=len(token)))
+    sent = np.arange(len(token)) - lead <= SHORT_LIST
+    rows += _by_range("tokens", parts, token[sent], token[sent], item[owner[sent]], size[owner[sent]])
+    if not sent.all():
+        links = np.unique(np.stack([owner[~sent], owner[lead[~sent]]]), axis=1)
+        rows.append(_packed("links", anywhere, item[links[0]], item[links[1]]))
+    return rows
+
+
+def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """(item, other, met, need) of items that share tokens.
+
+    Items of fitting sizes that meet under a rare token are paired. Under a
+    token that more than ``SHORT_LIST`` items share, each is linked to the
+    least of them, and needs no other meeting. So the number of rows stays in
+    proportion to the tokens.
     """
-    stored = beginnings.select("item", "size", F.explode("tokens").alias("token"))
-    of_token = Window.partitionBy("token")
-    lists = stored.withColumns({"low": F.min("item").over(of_token), "items": F.count(F.lit(1)).over(of_token)})
-    shared = materialize(lists.where("items > 1"))
-    short = shared.where(F.col("items") <= SHORT_LIST).select("token", "item", "size")
-    other = short.toDF("token", "other", "other_size")
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    pairs = (
-        short.join(other, "token").where("item > other").where(smaller >= similarity * larger - 1e-9)
-        .groupBy("item", "other").agg(F.count(F.lit(1)).alias("met"), F.first(larger).alias("larger"))
-        .where(F.col("met") >= F.least(F.lit(SHARED), F.ceil(similarity * F.col("larger") - 1e-9)))
-        .select(F.col("item").alias("a"), F.col("other").alias("b"))
+    order = np.argsort(token)
+    same = np.diff(token[order]) == 0
+    order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+    order = order[np.lexsort((item[order], token[order]))]
+    order = order[_new(token[order], item[order])]
+    token, item, size = token[order], item[order], size[order]
+    begins = np.flatnonzero(_new(token))
+    lengths = np.diff(begins, append=len(token))
+    common, lead = np.repeat(lengths > SHORT_LIST, lengths), np.repeat(begins, lengths)
+    ours, theirs = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for step in range(1, SHORT_LIST):
+        low = np.flatnonzero((token[step:] == token[:-step]) & ~common[step:])
+        fits = np.minimum(size[low], size[low + step]) >= similarity * np.maximum(size[low], size[low + step]) - 1e-9
+        ours.append(low[fits] + step)
+        theirs.append(low[fits])
+    a, b = np.concatenate(ours), np.concatenate(theirs)
+    _, at, met = np.unique(mix(item[a] * U64(0xD6E8FEB86659FD93) + item[b]), return_index=True, return_counts=True)
+    a, b = a[at], b[at]
+    need = np.minimum(SHARED, np.ceil(similarity * np.maximum(size[a], size[b]) - 1e-9))
+    star = np.flatnonzero(common & (np.arange(len(token)) > lead))
+    return (
+        np.append(item[a], item[star]), np.append(item[b], item[lead[star]]),
+        np.append(met, np.ones(len(star))), np.append(need, np.zeros(len(star))),
     )
-    stars = shared.where((F.col("items") > SHORT_LIST) & (F.col("item") > F.col("low"))).select("item", "low").distinct()
-    return connected_components(pairs.union(stars)).toDF("item", "cell")
-
 
-def split_cells(members: DataFrame, most: int) -> DataFrame:
-    """Add ``part`` so that no (cell, part) has many more than ``most`` items and any two items meet.
 
-    A larger cell is cut into blocks, and each part holds two of them.
+def _merge(table: pa.Table, similarity: float) -> pa.Table:
+    kind = table.column("kind")[0].as_py()
+    one, two, *rest = [
+        np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=t)
+        for name, t in zip(("one", "two", "three", "four"), _COLUMNS[kind])
+    ]
+    if kind in ("sets", "copies"):
+        order = np.lexsort((rest[0], two, one)) if kind == "sets" else np.arange(len(one))
+        first = _new(one[order]) & (kind == "sets")
+        found = {"doc_id": two[order], "place": rest[0][order], "size": rest[1][order], "first": first, "item": one[order].view(np.int64)}
+    else:
+        item, other, met, need = meetings(one, two, rest[0], similarity) if rest else (one, two, np.ones(len(one)), np.zeros(len(one)))
+        found = {"item": item.view(np.int64), "other": other.view(np.int64), "met": met.astype(np.int32), "need": need.astype(np.int32)}
+    names = [column.split()[0] for column in _MERGED.split(", ")]
+    n = len(found["item"])
+    return pa.table({name: pa.array(found[name]) if name in found else pa.nulls(n, t) for name, t in zip(names, _MERGED_KINDS)})
+
+
+def search_similar(
+    docs: DataFrame, divide: Callable[[list[bytes]], DividedTexts], least: int, similarity: float, most: int,
+    search: Callable[[pa.Table], pa.Table], result: str,
+) -> tuple[DataFrame, DataFrame]:
+    """All sets of the texts, and what ``search`` finds among those that may be similar.
+
+    The first frame has doc_id, place, size and item, which equal sets share,
+    of each set with ``least`` shingles or more; ``first`` marks the earliest
+    of equal ones. ``search`` gets groups of first sets as doc_id, place and
+    tokens. Any two similar ones meet in a group, perhaps in several. A cell
+    with more than ``most`` sets is cut into blocks, and each group holds two
+    of them; small cells share a group.
     """
-    sizes = members.groupBy("cell").agg(F.ceil(2 * F.count(F.lit(1)) / most).cast("int").alias("blocks"))
-    blocks = F.when(F.col("blocks") <= 2, F.lit(1)).otherwise(F.col("blocks"))
-    own = F.pmod(F.xxhash64("item"), blocks).cast("int")
-    parts = F.transform(
-        F.sequence(F.lit(0), blocks - 1), lambda other: F.concat_ws("-", F.least(own, other), F.greatest(own, other))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select("doc_id", "text")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.string(), pa.int32(), *[pa.binary()] * 4]
+        for batch in batches:
+            ids, values = batch.column(0).to_numpy(), text_bytes(batch.column(1))
+            for lo, hi in text_groups(values):
+                rows = packed_sets(ids[lo:hi], divide(values[lo:hi]), least, similarity, parts)
+                columns = [pa.array([row[k] for row in rows], type=t) for k, t in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays(columns, names=["kind", "part", "one", "two", "three", "four"])
+
+    packed = texts.mapInArrow(pack, _PACKED)
+    merged = materialize(packed.groupBy("kind", "part").applyInArrow(lambda table: _merge(table, similarity), _MERGED))
+    members = merged.where("doc_id is not null").select("doc_id", "place", "size", "first", "item")
+    links = (
+        merged.where("other is not null").groupBy("item", "other").agg(F.sum("met").alias("met"), F.min("need").alias("need"))
+        .where("met >= need").select(F.col("item").alias("a"), F.col("other").alias("b"))
+    )
+    cells = connected_components(links).toDF("item", "cell")
+    placed = (
+        _search_groups(cells, most, 8 * parts).join(members.where("first"), "item")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("place", "groups")).alias("wanted"))
+    )
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64())]
+        for batch in batches:
+            values = text_bytes(batch.column(1))
+            for lo, hi in text_groups(values):
+                divided = divide(values[lo:hi])
+                begins = np.searchsorted(divided.text, np.arange(hi - lo))
+                rows = [
+                    (batch.column(0)[i].as_py(), one["place"], one["groups"], divided.sets.of(begins[i - lo] + one["place"]).view(np.int64))
+                    for i in range(lo, hi) for one in batch.column(2)[i].as_py()
+                ]
+                columns = [pa.array([row[k] for row in rows], type=t) for k, t in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "groups", "tokens"])
+
+    found = (
+        texts.join(placed, "doc_id").mapInArrow(full_sets, "doc_id long, place int, groups array<string>, tokens array<long>")
+        .select("doc_id", "place", F.explode("groups").alias("group"), "tokens")
+        .groupBy("group").applyInArrow(search, result)
+    )
+    return members, found
+
+
+def _search_groups(cells: DataFrame, most: int, shared: int) -> DataFrame:
+    """(item, groups): the groups in which each item meets all others of its cell."""
+    sizes = cells.groupBy("cell").agg(F.ceil(2 * F.count(F.lit(1)) / most).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.concat_ws("-", "cell", F.least(own, other), F.greatest(own, other)),
     )
-    return members.join(sizes, "cell").withColumn("parts", parts).drop("blocks")
+    together = F.array(F.pmod(F.xxhash64("cell"), F.lit(shared)).cast("string"))
+    return cells.join(sizes, "cell").select("item", F.when(F.col("blocks") <= 2, together).otherwise(pairs).alias("groups"))
 
 
 class CellIndex:

@@ -16,8 +16,7 @@ import numpy as np
 U64 = np.uint64
 _BLOCK = 1 << 20
 _BASE = U64(0x9E3779B97F4A7C13)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_SPACE = bytes(int(byte in (9, 10, 11, 12, 13, 32)) for byte in range(256))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -31,7 +30,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=U64) * _BASE)
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The hash range, of ``parts`` equal ones, that each hash falls in."""
+    return ((hashes >> U64(32)) * U64(parts) >> U64(32)).astype(np.int64)
+
+
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -66,13 +69,13 @@ class Words:
         return np.bincount(self.doc, minlength=self.n_docs)
 
 
-def _blocks(buffer: np.ndarray) -> Iterator[tuple[int, int]]:
+def _blocks(space: np.ndarray) -> Iterator[tuple[int, int]]:
     """Spans of about a megabyte that end at white space."""
-    start, size = 0, len(buffer)
+    start, size = 0, len(space)
     while start < size:
         end = min(start + _BLOCK, size)
         while end < size:
-            ahead = np.flatnonzero(_SPACE[buffer[end : end + _BLOCK]])
+            ahead = np.flatnonzero(space[end : end + _BLOCK])
             if len(ahead):
                 end += int(ahead[0])
                 break
@@ -85,18 +88,19 @@ def hash_words(texts: list[bytes], heads: tuple[int, ...] = ()) -> Words:
     """Hash every word of the given texts; words never span two texts."""
     joined = b"\n".join(texts)
     buffer = np.frombuffer(joined, dtype=np.uint8)
+    space = np.frombuffer(joined.translate(_SPACE), dtype=np.int8)
     hashes, starts, ends, shorter = [], [], [], [[] for _ in heads]
-    for lo, hi in _blocks(buffer):
+    for lo, hi in _blocks(space):
         part = buffer[lo:hi]
         edges = np.ones(len(part) + 2, dtype=np.int8)
-        edges[1:-1] = _SPACE[part]
+        edges[1:-1] = space[lo:hi]
         turns = np.flatnonzero(edges[1:] != edges[:-1])
         first, last = turns[0::2], turns[1::2]
         if not len(first):
             continue
         up, down = _power_tables(len(part))
         sums = np.zeros(len(part) + 1, dtype=U64)
-        np.cumsum(_BYTE_CODES[part] * up[: len(part)], out=sums[1:])
+        np.cumsum((part.astype(U64) + U64(1)) * up[: len(part)], out=sums[1:])
         hashes.append(mix((sums[last] - sums[first]) * down[first]))
         for own, length in zip(shorter, heads):
             own.append(mix((sums[np.minimum(last, first + length)] - sums[first]) * down[first]))
@@ -105,8 +109,8 @@ def hash_words(texts: list[bytes], heads: tuple[int, ...] = ()) -> Words:
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, dtype=kind)
     starts_all = join(starts, np.int64)
     lengths = np.fromiter((len(t) for t in texts), dtype=np.int64, count=len(texts))
-    text_ends = np.cumsum(lengths + 1)
-    doc = np.searchsorted(text_ends, starts_all, side="right").astype(np.int32)
+    words_before = np.searchsorted(starts_all, np.cumsum(lengths + 1))
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words_before, prepend=0))
     return Words(
         join(hashes, U64), starts_all, join(ends, np.int64), doc, len(texts), [join(own, U64) for own in shorter]
     )
