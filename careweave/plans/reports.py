@@ -23,7 +23,6 @@ from careweave.functions.codes import clean_code
 from careweave.functions.dates import start_year_of
 from careweave.operators import linkage, slots
 from careweave.operators import spells as spell_ops
-from careweave.session import checked_broadcast
 from careweave.sources import tables
 
 # Dataset labels used by the multi-table reports.
@@ -40,6 +39,7 @@ LOW_BIRTH_WEIGHT_GRAMS = 2500
 FREQUENT_ATTENDANCES = 5
 TOP_DIAGNOSES = 10
 PAIR_MIN_EPISODES = 5
+SKETCH_BITS = 14
 AGE_BAND_WIDTH = 5
 AGE_BAND_TOP = 90
 
@@ -394,34 +394,19 @@ def diagnosis_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def distinct_patients_approx(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
+def distinct_patients_approx(spark: SparkSession, root: str) -> DataFrame:
     """Rows and approximate distinct people per dataset and year.
 
-    A HyperLogLog++ sketch per group gives the estimate without shuffling
-    person ids. Groups whose estimate is small are recounted exactly, so a
-    count below about a thousand is exact.
+    A mergeable sketch per group gives the estimate in one pass without
+    shuffling person ids. It keeps up to ``2 ** SKETCH_BITS`` hashed ids, so
+    smaller counts are exact and larger ones are off by about one percent.
     """
-    frames = [
+    events = _union([
         tables.read_table(spark, root, table).select(F.lit(label).alias("dataset"), "fyear", "person_id_deid")
         for label, table in ACTIVITY
-    ]
-    events = _union(frames)
-    estimate = events.groupBy("dataset", "fyear").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("person_id_deid", relative_error).alias("approx"),
-    ).persist()
-    small = estimate.where(F.col("approx") < EXACT_BELOW_ESTIMATE).select("dataset", "fyear")
-    exact = (
-        events.join(checked_broadcast(small), ["dataset", "fyear"], "left_semi")
-        .groupBy("dataset", "fyear")
-        .agg(F.count_distinct("person_id_deid").alias("exact"))
-    )
-    return estimate.join(exact, ["dataset", "fyear"], "left").select(
-        "dataset", "fyear", "rows",
-        F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("patients"),
-    )
-
-
-# Estimates below this are recounted exactly (the sketch's error at this
-# size is far below the margin between it and a true count of 1000).
-EXACT_BELOW_ESTIMATE = 2000
+    ])
+    # The sketch skips empty text, so each id gets a fixed first character.
+    people = F.theta_sketch_agg(F.concat(F.lit("p"), "person_id_deid"), SKETCH_BITS)
+    return events.groupBy("dataset", "fyear").agg(
+        F.count(F.lit(1)).alias("rows"), F.theta_sketch_estimate(people).cast("bigint").alias("patients")
+    )
