@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careweave.llm.document_ids import with_distinct_ids
+
 EDIT_SHARE = 0.05
 BLOCK_CHARS = 4_000_000
 MATCH_SCHEMA = "doc_id long, item_id long, distance int, start long, end long"
@@ -98,7 +100,8 @@ def benchmark_matches(
     text so normalised. Items are sent to the tasks in blocks of about
     ``block_chars`` characters, each block meeting all documents, so what is
     broadcast does not grow with the benchmark. Null or blank items and texts
-    match nothing; repeated rows of the benchmark count once.
+    match nothing; repeated rows of the benchmark count once. Each row of a
+    repeated or missing doc_id reports its own matches.
     """
     items = benchmark.where(F.trim("text") != "").select(F.col("item_id").cast("long"), "text").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -137,6 +140,13 @@ def benchmark_matches(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    held = benchmark_matches(docs, benchmark, edit_share).select("doc_id").distinct()
-    return docs.join(held, "doc_id", "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Rows are judged one by one, whether or not their doc_id repeats or is null.
+    """
+
+    def clean(rows: DataFrame) -> DataFrame:
+        held = benchmark_matches(rows, benchmark, edit_share).select("doc_id").distinct()
+        return rows.join(held, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns])
+
+    return with_distinct_ids(docs, clean)

@@ -21,6 +21,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careweave.llm.document_ids import held_out
 from careweave.llm.words import hash_words, mix, part_of, text_bytes, text_groups
 from careweave.session import materialize, new_work_path
 
@@ -274,7 +275,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
 def score_report(docs: DataFrame) -> DataFrame:
     """Scores of all documents by a model that a tenth of them is kept from."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    return score_texts(docs, ~held_out).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    kept_out = held_out(10, 0)
+    return score_texts(docs, ~kept_out).select(
+        "doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     )

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careweave.llm.document_ids import held_out
+
 BUCKETS = 1 << 15
 SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
@@ -155,9 +157,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
 
 def language_report(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """Predicted language of each document; a quarter of them is kept from the training."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    kept_out = held_out(4, 2)
     plain = docs.select("doc_id", "text")
-    labelled = docs.where(~held_out).select("doc_id", "text", "lang")
+    labelled = docs.where(~kept_out).select("doc_id", "text", "lang")
     return identify_languages(plain, labelled, per_language).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+        "doc_id", kept_out.alias("held_out"), "lang_pred", "score"
     )

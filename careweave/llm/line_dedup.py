@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careweave.llm.document_ids import with_distinct_ids
+from careweave.llm.quality_rules import bind
 from careweave.llm.shingle_sets import CellIndex, DividedTexts, search_similar, shingle_counts, shingle_sets
 from careweave.llm.words import hash_words
 
@@ -72,8 +74,13 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_tokens: int =
     set of any earlier line has a Jaccard similarity of ``percent`` in a
     hundred or more with its own, whether or not that line goes as well. Lines
     with fewer than ``least_tokens`` distinct tokens always stay, and so do
-    null and empty texts. ``doc_id`` must be unique and not null.
+    null and empty texts. Rows that share a doc_id, or have none and come
+    last, are documents of their own in the order of their texts.
     """
+    return with_distinct_ids(docs.select("doc_id", "text"), lambda texts: _repeated_lines(texts, percent, least_tokens))
+
+
+def _repeated_lines(docs: DataFrame, percent: int, least_tokens: int) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, TOKEN_WORDS))
 
     def search(table: pa.Table) -> pa.Table:
@@ -93,10 +100,19 @@ def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame
     """The documents with all their columns, their texts without repeated lines.
 
     A text of which nothing is left becomes empty; its document stays.
+    Repeated and missing ids are treated as in :func:`repeated_lines`.
     """
-    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_list("line").alias("__gone_lines"))
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, at: ~F.array_contains("__gone_lines", at)), "\n")
+    return with_distinct_ids(docs, lambda rows: _without_repeated_lines(rows, percent))
+
+
+def _without_repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
+    gone = _repeated_lines(docs, percent, LEAST_TOKENS).groupBy("doc_id").agg(F.collect_list("line").alias("__gone_lines"))
+
+    def kept_lines(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__gone_lines")
+        return F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")
+
+    kept = bind(F.split("text", "\n"), kept_lines)
     joined = docs.join(gone, "doc_id", "left")
     text = F.when(F.col("__gone_lines").isNull(), F.col("text")).otherwise(kept)
     return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])

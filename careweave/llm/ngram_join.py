@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careweave.llm.document_ids import with_distinct_ids
 from careweave.llm.shingle_sets import CellIndex, DividedTexts, connected_components, search_similar, shingle_counts, shingle_sets
 from careweave.llm.words import hash_words
 
@@ -59,8 +60,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ``words``-word shingles (A-Z in lower case) is at least ``percent`` in a
     hundred. A shorter text is one shingle; null and blank texts have none and
     stay alone. Equal sets are joined first and searched once, so copies cost
-    no pairs. ``doc_id`` must be unique and not null.
+    no pairs. Rows that share a doc_id, or have none, are documents of their
+    own; a component without any id has a null component_id.
     """
+    return with_distinct_ids(
+        docs.select("doc_id", "text"), lambda texts: _similar_documents(texts, words, percent), ("doc_id", "component_id")
+    )
+
+
+def _similar_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
     def divide(texts: list[bytes]) -> DividedTexts:
@@ -86,6 +94,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the least doc_id of each group of similar ones, with all columns."""
-    groups = similar_documents(docs, words, percent)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the least doc_id of each group of similar ones, with all columns.
+
+    Of rows that share that doc_id, or of a group without any, the one with
+    the least text stays. Null and blank texts are similar to nothing and stay.
+    """
+
+    def first_ones(rows: DataFrame) -> DataFrame:
+        groups = _similar_documents(rows, words, percent)
+        return rows.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(*_all(rows))
+
+    return with_distinct_ids(docs, first_ones)
+
+
+def _all(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]

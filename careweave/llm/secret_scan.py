@@ -141,13 +141,15 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     """Add an array column of spans, ``spans_<kind>``, for each rule.
 
     Positions count code points, ends are exclusive. Null and empty texts have
-    no spans. ``doc_id`` must be unique; all columns of the documents stay.
+    no spans. Rows of a repeated doc_id share their postings, which only adds
+    candidates, and every pattern is tried in rows without one. All columns of
+    the documents stay.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({t for query in queries.values() for clause in query for every in clause for t in every})
     number = {t: k for k, t in enumerate(trigrams)}
     # At most one entry for each trigram of the queries, however long the text.
-    held = trigram_postings(docs, trigrams).groupBy("doc_id").agg(F.collect_set("trigram").alias("held_trigrams"))
+    held = trigram_postings(docs, trigrams).groupBy("doc_id").agg(F.collect_set("trigram").alias("__held_trigrams"))
 
     def must_try(kind: str) -> Column:
         needed = F.lit(True)
@@ -155,9 +157,9 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
             either = F.lit(False)
             for every in sorted(clause, key=sorted):
                 wanted = F.array(*[F.lit(number[t]) for t in sorted(every)])
-                either = either | (F.size(F.array_except(wanted, "held_trigrams")) == 0)
+                either = either | (F.size(F.array_except(wanted, "__held_trigrams")) == 0)
             needed = needed & either
-        return F.coalesce(needed, F.lit(False))
+        return F.coalesce(needed, F.col("doc_id").isNull())
 
     joined = docs.join(held, "doc_id", "left")
     found = {
@@ -166,7 +168,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
         ).otherwise(F.array().cast(SPANS))
         for rule in rules
     }
-    return joined.withColumns(found).drop("held_trigrams")
+    return joined.withColumns(found).drop("__held_trigrams")
 
 
 def _listed(rules: tuple[Rule, ...]) -> Column:

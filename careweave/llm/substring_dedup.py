@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careweave.llm.document_ids import with_distinct_ids
 from careweave.llm.words import hash_words, sequence_hashes, text_bytes, text_groups, whole_runs
 
 LENGTH = 13
@@ -143,12 +144,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A passage is ``LENGTH`` consecutive words or more; documents are judged as
     they came, not by what is left of them. The result has doc_id, the number
     of words and of removed words, and the kept words joined by one space.
-    Null, empty and shorter texts lose nothing. ``doc_id`` must be unique and
-    not null; other columns are not read. Batches combine their own matches
+    Null, empty and shorter texts lose nothing. Rows that share a doc_id, or
+    have none and come last, are documents of their own in the order of their
+    texts. Other columns are not read. Batches combine their own matches
     first, so a passage that very many documents share brings at most a few
     rows of each batch together.
     """
-    texts = docs.select("doc_id", "text")
+    return with_distinct_ids(docs.select("doc_id", "text"), _remove_repeats)
+
+
+def _remove_repeats(texts: DataFrame) -> DataFrame:
     anchors = texts.mapInArrow(_doc_anchors, "anchor long, spread int, doc_id long")
     company = F.count(F.lit(1)).over(Window.partitionBy("anchor", "spread"))
     shared = (

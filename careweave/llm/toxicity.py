@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careweave.llm.document_ids import held_out
 from careweave.llm.words import hash_words, text_bytes, text_groups
 
 TERM_BITS = 20
@@ -147,8 +148,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """Toxicity of each document; a fifth of them is kept from the training."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    known = labels.where(~held_out).select("doc_id", "toxic")
+    kept_out = held_out(5, 0)
+    known = labels.where(~kept_out).select("doc_id", "toxic")
     return score_toxicity(docs.select("doc_id", "text"), known, per_class).select(
-        "doc_id", held_out.alias("held_out"), "score", "predicted"
+        "doc_id", kept_out.alias("held_out"), "score", "predicted"
     )
