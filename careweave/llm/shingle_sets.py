@@ -11,6 +11,7 @@ and few megabytes of text, so that Spark shuffles bytes, not a row a shingle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -287,8 +288,8 @@ def search_similar(
     of each set with ``least`` shingles or more; ``first`` marks the earliest
     of equal ones. ``search`` gets groups of first sets as doc_id, place and
     tokens. Any two similar ones meet in a group, perhaps in several. A cell
-    with more than ``most`` sets is cut into blocks, and each group holds two
-    of them; small cells share a group.
+    with more than ``most`` sets is divided by size and, where that is not
+    enough, into blocks, of which each group holds two; small cells share a group.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text")
@@ -310,8 +311,9 @@ def search_similar(
         .where("met >= need").select(F.col("item").alias("a"), F.col("other").alias("b"))
     )
     cells = connected_components(links).toDF("item", "cell")
+    firsts = members.where("first")
     placed = (
-        _search_groups(cells, most, 8 * parts).join(members.where("first"), "item")
+        _search_groups(cells.join(firsts, "item").select("item", "cell", "size"), similarity, most, 8 * parts).join(firsts, "item")
         .groupBy("doc_id").agg(F.collect_list(F.struct("place", "groups")).alias("wanted"))
     )
 
@@ -337,16 +339,28 @@ def search_similar(
     return members, found
 
 
-def _search_groups(cells: DataFrame, most: int, shared: int) -> DataFrame:
-    """(item, groups): the groups in which each item meets all others of its cell."""
-    sizes = cells.groupBy("cell").agg(F.ceil(2 * F.count(F.lit(1)) / most).cast("int").alias("blocks"))
+def _search_groups(items: DataFrame, similarity: float, most: int, shared: int) -> DataFrame:
+    """(item, groups): the groups in which each item meets all of its cell that may be similar.
+
+    Similar sets have similar sizes, so a large cell is first divided into
+    overlapping bands of sizes, and only a large band into blocks.
+    """
+    # A little wider than the similarity allows, so that rounding cannot part two sets.
+    width = max(1e-6, -1.001 * math.log(similarity))
+    band = F.floor(F.log("size") / width)
+    bands = F.when(F.col("members") <= most, F.array(F.lit(-1).cast("long"))).otherwise(F.array(band, band + 1))
+    cells = items.groupBy("cell").agg(F.count(F.lit(1)).alias("members"))
+    placed = items.join(cells, "cell").select("item", "cell", F.explode(bands).alias("band"))
+    sizes = placed.groupBy("cell", "band").agg(F.ceil(2 * F.count(F.lit(1)) / most).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.concat_ws("-", "cell", F.least(own, other), F.greatest(own, other)),
+        lambda other: F.concat_ws("/", "cell", "band", F.least(own, other), F.greatest(own, other)),
+    )
+    together = F.array(F.pmod(F.xxhash64("cell", "band"), F.lit(shared)).cast("string"))
+    return placed.join(sizes, ["cell", "band"]).select(
+        "item", F.when(F.col("blocks") <= 2, together).otherwise(pairs).alias("groups")
     )
-    together = F.array(F.pmod(F.xxhash64("cell"), F.lit(shared)).cast("string"))
-    return cells.join(sizes, "cell").select("item", F.when(F.col("blocks") <= 2, together).otherwise(pairs).alias("groups"))
 
 
 class CellIndex:
