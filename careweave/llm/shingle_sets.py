@@ -24,12 +24,17 @@ from careweave.llm.words import U64, hash_words, mix, part_of, sequence_hashes,
 from careweave.session import materialize
 
 COMMON_SHINGLES = 1 << 19
-SHARED = 3
+SHARED, SHARED_STEP = 3, 50
 SHORT_LIST = 16
 _SLOT_BITS = 22
 _RARITY_SHIFT, _RARITY_BITS = np.uint64(58), np.uint64(6)
 
 
+def least_shared(size):
+    """How many of their first shingles two similar sets share, by the smaller size; also for columns."""
+    return SHARED + (size - size % SHARED_STEP) / SHARED_STEP
+
+
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How common shingles are, as a table of fixed size (4 MB) by their hash.
 
@@ -77,9 +82,9 @@ class ShingleSets:
         return mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]]) * (self.sizes > 0)
 
     def beginnings(self, similarity: float) -> "ShingleSets":
-        """The first shingles of each set, ``SHARED`` of which any similar set shares."""
+        """The first shingles of each set, :func:`least_shared` of which any similar set shares."""
         sizes = self.sizes
-        wanted = np.minimum(sizes, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + SHARED)
+        wanted = np.minimum(sizes, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + least_shared(sizes).astype(np.int64))
         place = np.arange(len(self.tokens)) - np.repeat(self.bounds[:-1], sizes)
         return ShingleSets(self.tokens[place < np.repeat(wanted, sizes)], np.concatenate(([0], np.cumsum(wanted))))
 
@@ -163,11 +168,11 @@ class DividedTexts:
 
 
 # Packed rows: (item, doc_id, place, size) of sets and of copies, which follow an
-# equal set of the same texts; (token, item, size) of tokens; (item, other) of links.
+# equal set of the same texts; (token, item, size) of tokens; (item, other, met) of links.
 _PACKED = "kind string, part int, one binary, two binary, three binary, four binary"
 _COLUMNS = {
     "sets": (U64, np.int64, np.int32, np.int32), "copies": (U64, np.int64, np.int32, np.int32),
-    "tokens": (U64, U64, np.int32), "links": (U64, U64),
+    "tokens": (U64, U64, np.int32), "links": (U64, U64, np.int32),
 }
 _MERGED = "doc_id long, place int, size int, first boolean, item long, other long, met int, need int"
 _MERGED_KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
@@ -221,8 +226,8 @@ def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity:
     sent = np.arange(len(token)) - lead <= SHORT_LIST
     rows += _by_range("tokens", parts, token[sent], token[sent], item[owner[sent]], size[owner[sent]])
     if not sent.all():
-        links = np.unique(np.stack([owner[~sent], owner[lead[~sent]]]), axis=1)
-        rows.append(_packed("links", anywhere, item[links[0]], item[links[1]]))
+        links, met = np.unique(np.stack([owner[~sent], owner[lead[~sent]]]), axis=1, return_counts=True)
+        rows.append(_packed("links", anywhere, item[links[0]], item[links[1]], met))
     return rows
 
 
@@ -252,7 +257,7 @@ def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, similarity:
     a, b = np.concatenate(ours), np.concatenate(theirs)
     _, at, met = np.unique(mix(item[a] * U64(0xD6E8FEB86659FD93) + item[b]), return_index=True, return_counts=True)
     a, b = a[at], b[at]
-    need = np.minimum(SHARED, np.ceil(similarity * np.maximum(size[a], size[b]) - 1e-9))
+    need = np.minimum(least_shared(np.minimum(size[a], size[b])), np.ceil(similarity * np.maximum(size[a], size[b]) - 1e-9))
     star = np.flatnonzero(common & (np.arange(len(token)) > lead))
     return (
         np.append(item[a], item[star]), np.append(item[b], item[lead[star]]),
@@ -271,7 +276,7 @@ def _merge(table: pa.Table, similarity: float) -> pa.Table:
         first = _new(one[order]) & (kind == "sets")
         found = {"doc_id": two[order], "place": rest[0][order], "size": rest[1][order], "first": first, "item": one[order].view(np.int64)}
     else:
-        item, other, met, need = meetings(one, two, rest[0], similarity) if rest else (one, two, np.ones(len(one)), np.zeros(len(one)))
+        item, other, met, need = meetings(one, two, rest[0], similarity) if kind == "tokens" else (one, two, rest[0], np.zeros(len(one)))
         found = {"item": item.view(np.int64), "other": other.view(np.int64), "met": met.astype(np.int32), "need": need.astype(np.int32)}
     names = [column.split()[0] for column in _MERGED.split(", ")]
     n = len(found["item"])
@@ -306,12 +311,16 @@ def search_similar(
     packed = texts.mapInArrow(pack, _PACKED)
     merged = materialize(packed.groupBy("kind", "part").applyInArrow(lambda table: _merge(table, similarity), _MERGED))
     members = merged.where("doc_id is not null").select("doc_id", "place", "size", "first", "item")
-    links = (
-        merged.where("other is not null").groupBy("item", "other").agg(F.sum("met").alias("met"), F.min("need").alias("need"))
-        .where("met >= need").select(F.col("item").alias("a"), F.col("other").alias("b"))
+    firsts = members.where("first")
+    met = merged.where("other is not null").groupBy("item", "other").agg(F.sum("met").alias("met"), F.min("need").alias("need"))
+    # A set that meets others under too few of its first shingles is similar to none of them.
+    overlap = F.ceil(similarity * F.col("size") - 1e-9)
+    possible = (
+        met.select(F.explode(F.array("item", "other")).alias("item"), "met").groupBy("item").agg(F.sum("met").alias("met"))
+        .join(firsts, "item").where(F.col("met") >= F.least(least_shared(overlap), overlap))
     )
+    links = met.where("met >= need").join(possible, "item", "left_semi").select(F.col("item").alias("a"), F.col("other").alias("b"))
     cells = connected_components(links).toDF("item", "cell")
-    firsts = members.where("first")
     placed = (
         _search_groups(cells.join(firsts, "item").select("item", "cell", "size"), similarity, most, 8 * parts).join(firsts, "item")
         .groupBy("doc_id").agg(F.collect_list(F.struct("place", "groups")).alias("wanted"))
