@@ -1,9 +1,10 @@
 """Remove lines that nearly repeat an earlier line, within or across documents.
 
 An exact set-similarity join over lines. The tokens of a line are its distinct
-runs of five words, the rarest first. Similar lines meet in cells by
-their first tokens (see ``shingle_sets``); there the prefix, length and
-positional filters leave few candidates, whose Jaccard similarity is computed.
+runs of five words, the rarest first; a shorter line is one token. Similar
+lines meet in cells by their first tokens (see ``shingle_sets``); there the
+prefix, length and positional filters leave few candidates, whose Jaccard
+similarity is computed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from careweave.llm.shingle_sets import CellIndex, DividedTexts, search_similar,
 from careweave.llm.words import hash_words
 
 PERCENT = 80
-LEAST_TOKENS = 4
+LEAST_TOKENS = 1
 TOKEN_WORDS = 5
 CELL_LINES = 20_000
 
@@ -73,8 +74,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_tokens: int =
     Lines are in order of doc_id and then of place; a line goes when the token
     set of any earlier line has a Jaccard similarity of ``percent`` in a
     hundred or more with its own, whether or not that line goes as well. Lines
-    with fewer than ``least_tokens`` distinct tokens always stay, and so do
-    null and empty texts. Rows that share a doc_id, or have none and come
+    with fewer than ``least_tokens`` distinct tokens always stay; by default
+    these are the lines without words. Rows that share a doc_id, or have none and come
     last, are documents of their own in the order of their texts.
     """
     return with_distinct_ids(docs.select("doc_id", "text"), lambda texts: _repeated_lines(texts, percent, least_tokens))

@@ -200,8 +200,10 @@ def _by_range(kind: str, parts: int, hashes: np.ndarray, *columns: np.ndarray) -
 def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity: float, parts: int) -> list[tuple]:
     """Packed rows of all sets with ``least`` shingles or more, and of their first shingles.
 
-    Of equal sets one brings its shingles along. A shingle that many of the
-    sets share is sent for the first few; the others are linked to the first.
+    Of equal sets one brings its shingles along, unless it is so small that one
+    shingle more or less makes a set dissimilar: then only equal ones match. A
+    shingle that many of the sets share is sent for the first few; the others
+    are linked to the first.
     """
     sets, text, place = divided.sets, divided.text, divided.place
     size, item = sets.sizes, sets.fingerprints()
@@ -216,7 +218,7 @@ def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity:
     if len(again):
         rows.append(_packed("copies", anywhere, item[again], ids[text[again]], place[again], size[again]))
     starts, wanted = sets.beginnings(similarity), np.zeros(len(size), dtype=bool)
-    wanted[first] = True
+    wanted[first] = size[first] >= similarity * (size[first] + 1) - 1e-9
     token = starts.tokens[np.repeat(wanted, starts.sizes)] << _RARITY_BITS
     owner = np.repeat(np.flatnonzero(wanted), starts.sizes[wanted])
     order = np.argsort(token)
