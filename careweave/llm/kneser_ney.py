@@ -3,8 +3,8 @@
 Spark counts the model: tasks send sorted arrays of word-pair hashes with
 their counts, and each hash range is merged by one task into sorted arrays in
 the shared folder. Workers map these files into memory and look hashes up by
-binary search, so only the pages they need are read. Pairs seen once are
-counted in the back-off weight of their first word but not stored.
+binary search, so only the pages they need are read. All pairs are stored, each
+in the hash range of its first word.
 """
 
 from __future__ import annotations
@@ -114,11 +114,15 @@ class HashTable:
                 raw = np.memmap(copy, dtype=np.uint8, mode="r")
         return raw[: 8 * size].view(np.uint64), raw[8 * size :].view(np.uint32).reshape(self.columns, size)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The numbers of each key, one row a column; zeros for unknown keys."""
-        order = np.argsort(keys)
+    def find(self, keys: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
+        """The numbers of each key, one row a column; zeros for unknown keys.
+
+        A key is looked up in the hash range of its owner, or in its own.
+        """
+        part = part_of(keys if owners is None else owners, self.parts)
+        order = np.argsort(keys) if owners is None else np.lexsort((keys, part))
         ordered, found = keys[order], np.zeros((self.columns, len(keys)), dtype=np.int64)
-        cuts = np.searchsorted(part_of(ordered, self.parts), np.arange(self.parts + 1))
+        cuts = np.searchsorted(part[order], np.arange(self.parts + 1))
         for part, (known, numbers) in self.files.items():
             asked = slice(cuts[part], cuts[part + 1])
             place = np.minimum(np.searchsorted(known, ordered[asked]), len(known) - 1)
@@ -128,25 +132,30 @@ class HashTable:
 
 @dataclass
 class BigramModel:
-    """Where the counts are, their totals and the discounts for counts of 1, 2 and more."""
+    """Where the counts are, and their totals.
+
+    ``pairs_seen`` tells how many pairs were seen one to four times, and
+    ``words_after`` how many words follow one to four different ones.
+    """
 
     files: dict[str, list[tuple[int, str, int]]]
     parts: int
     train_tokens: int
     vocabulary: int
     pairs: int
-    discounts: tuple[float, float, float]
+    pairs_seen: list[int]
+    words_after: list[int]
 
     def open(self) -> "Scorer":
         return Scorer(self)
 
 
-def discounts(seen: list[int]) -> tuple[float, float, float]:
-    """Modified Kneser-Ney discounts from how many pairs were seen one to four times."""
+def discounts(seen: list[int]) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and more, from how many counts are one to four."""
     one, two, three, four = (max(1, n) for n in seen)
     share = one / (one + 2 * two)
     raw = (1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three)
-    return tuple(min(k + 0.95, max(0.05, d)) for k, d in enumerate(raw))
+    return np.array([0.0, *[min(k + 0.95, max(0.05, d)) for k, d in enumerate(raw)]])
 
 
 class Scorer:
@@ -155,19 +164,21 @@ class Scorer:
         self.words = HashTable(model.files["words"], model.parts, 2)
         self.contexts = HashTable(model.files["contexts"], model.parts, 4)
         self.bigrams = HashTable(model.files["bigrams"], model.parts, 1)
+        self.discounts, self.lower_discounts = discounts(model.pairs_seen), discounts(model.words_after)
+        ones, twos = model.words_after[:2]
+        self.lower_spare = self.lower_discounts[1:] @ [ones, twos, model.vocabulary - ones - twos]
 
     def probabilities(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each token after the one before it, and its count in the training texts."""
-        one, two, more = self.model.discounts
         count, after = self.words.find(tokens)
         total, ones, twos, others = self.contexts.find(before)
-        pair = self.bigrams.find(pair_hash(before, tokens))[0]
+        pair = self.bigrams.find(pair_hash(before, tokens), before)[0]
         pairs, size = max(1, self.model.pairs), self.model.vocabulary
-        known = np.maximum(after - 0.75, 0) / pairs
-        spare = 0.75 * size / pairs if self.model.pairs else 1.0
+        known = (after - self.lower_discounts[np.minimum(after, 3)]) / pairs
+        spare = self.lower_spare / pairs if self.model.pairs else 1.0
         lower = known + spare / (size + 1)
-        taken = np.where(pair > 1, pair - np.where(pair == 2, two, more), 0)
-        backoff = np.where(total > 0, (ones + two * twos + more * others) / np.maximum(total, 1), 1.0)
+        taken = pair - self.discounts[np.minimum(pair, 3)]
+        backoff = np.where(total > 0, self.discounts[1:] @ [ones, twos, others] / np.maximum(total, 1), 1.0)
         return taken / np.maximum(total, 1) + backoff * lower, count
 
     def score(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -209,10 +220,9 @@ def train_bigrams(docs: DataFrame) -> BigramModel:
         contexts = [_sums(counts, own), *[_sums(kind.astype(np.int64), own) for kind in (counts == 1, counts == 2, counts > 2)]]
         seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
         rows = [(part, "contexts", None, None, None, _store(folder, "contexts", before[own], contexts), [len(own), *seen])]
-        often = counts > 1
-        keys = pair_hash(before[often], token[often])
+        keys = pair_hash(before, token)
         order = np.argsort(keys)
-        rows += _packed(parts, "bigrams", keys[order], np.zeros(0, np.uint64), counts[often][order])
+        rows.append((part, "bigrams", None, None, None, _store(folder, "bigrams", keys[order], [counts[order]]), [len(keys)]))
         order = np.argsort(token)
         token, counts = token[order], counts[order]
         starts = _starts(token)
@@ -220,28 +230,27 @@ def train_bigrams(docs: DataFrame) -> BigramModel:
         rows += _packed(parts, "words", token[starts], preceding, _sums(counts, starts))
         return pa.Table.from_batches([_batch(rows)])
 
-    def merge_rest(table: pa.Table) -> pa.Table:
-        part, kind = table.column("part")[0].as_py(), table.column("kind")[0].as_py()
+    def merge_words(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
         keys, preceding, counts = _unpacked(table)
         order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
+        keys = keys[order]
         starts = _starts(keys)
-        columns = [_sums(counts, starts)]
-        if kind == "words":
-            columns.append(_sums(preceding[order].astype(np.int64), starts))
-        path = _store(folder, kind, keys[starts], columns)
-        numbers = [len(starts), *[int(column.sum()) for column in columns]]
-        return pa.Table.from_batches([_batch([(part, kind, None, None, None, path, numbers)])])
+        counts, after = _sums(counts[order], starts), _sums(preceding[order].astype(np.int64), starts)
+        path = _store(folder, "words", keys[starts], [counts, after])
+        numbers = [len(starts), int(counts.sum()), int(after.sum()), *[int((after == k).sum()) for k in (1, 2, 3, 4)]]
+        return pa.Table.from_batches([_batch([(part, "words", None, None, None, path, numbers)])])
 
     counted = docs.select("text").mapInArrow(count, _PARTS)
     merged = materialize(counted.groupBy("part").applyInArrow(merge_pairs, _PARTS))
-    rest = materialize(merged.where("path is null").groupBy("kind", "part").applyInArrow(merge_rest, _PARTS))
+    words = materialize(merged.where("path is null").groupBy("part").applyInArrow(merge_words, _PARTS))
     # Three rows for each hash range, with file names and totals.
-    rows = merged.where("path is not null").union(rest).select("part", "kind", "path", "numbers").collect()
+    rows = merged.where("path is not null").union(words).select("part", "kind", "path", "numbers").collect()
     files = {kind: [(r.part, r.path, r.numbers[0]) for r in rows if r.kind == kind] for kind in ("contexts", "bigrams", "words")}
     total = lambda kind, k: sum(r.numbers[k] for r in rows if r.kind == kind)
     return BigramModel(
-        files, parts, total("words", 1), total("words", 0), total("words", 2), discounts([total("contexts", k) for k in (1, 2, 3, 4)])
+        files, parts, total("words", 1), total("words", 0), total("words", 2),
+        [total("contexts", k) for k in (1, 2, 3, 4)], [total("words", k) for k in (3, 4, 5, 6)],
     )
 
 
