@@ -168,11 +168,11 @@ class DividedTexts:
 
 
 # Packed rows: (item, doc_id, place, size) of sets and of copies, which follow an
-# equal set of the same texts; (token, item, size) of tokens; (item, other, met) of links.
+# equal set of the same texts; (token, item, size) of tokens; (item, node) of links to common tokens.
 _PACKED = "kind string, part int, one binary, two binary, three binary, four binary"
 _COLUMNS = {
     "sets": (U64, np.int64, np.int32, np.int32), "copies": (U64, np.int64, np.int32, np.int32),
-    "tokens": (U64, U64, np.int32), "links": (U64, U64, np.int32),
+    "tokens": (U64, U64, np.int32), "links": (U64, U64),
 }
 _MERGED = "doc_id long, place int, size int, first boolean, item long, other long, met int, need int"
 _MERGED_KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
@@ -203,7 +203,7 @@ def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity:
     Of equal sets one brings its shingles along, unless it is so small that one
     shingle more or less makes a set dissimilar: then only equal ones match. A
     shingle that many of the sets share is sent for the first few; the others
-    are linked to the first.
+    are linked to a node for the shingle itself.
     """
     sets, text, place = divided.sets, divided.text, divided.place
     size, item = sets.sizes, sets.fingerprints()
@@ -228,8 +228,7 @@ def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity:
     sent = np.arange(len(token)) - lead <= SHORT_LIST
     rows += _by_range("tokens", parts, token[sent], token[sent], item[owner[sent]], size[owner[sent]])
     if not sent.all():
-        links, met = np.unique(np.stack([owner[~sent], owner[lead[~sent]]]), axis=1, return_counts=True)
-        rows.append(_packed("links", anywhere, item[links[0]], item[links[1]], met))
+        rows.append(_packed("links", anywhere, item[owner[~sent]], mix(token[~sent])))
     return rows
 
 
@@ -237,9 +236,9 @@ def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, similarity:
     """(item, other, met, need) of items that share tokens.
 
     Items of fitting sizes that meet under a rare token are paired. Under a
-    token that more than ``SHORT_LIST`` items share, each is linked to the
-    least of them, and needs no other meeting. So the number of rows stays in
-    proportion to the tokens.
+    token that more than ``SHORT_LIST`` items share, each is linked to a node
+    for the token, and needs no other meeting. So the number of rows stays in
+    proportion to the tokens, and no item is needed to connect others.
     """
     order = np.argsort(token)
     same = np.diff(token[order]) == 0
@@ -249,7 +248,7 @@ def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, similarity:
     token, item, size = token[order], item[order], size[order]
     begins = np.flatnonzero(_new(token))
     lengths = np.diff(begins, append=len(token))
-    common, lead = np.repeat(lengths > SHORT_LIST, lengths), np.repeat(begins, lengths)
+    common = np.repeat(lengths > SHORT_LIST, lengths)
     ours, theirs = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     for step in range(1, SHORT_LIST):
         low = np.flatnonzero((token[step:] == token[:-step]) & ~common[step:])
@@ -260,9 +259,9 @@ def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, similarity:
     _, at, met = np.unique(mix(item[a] * U64(0xD6E8FEB86659FD93) + item[b]), return_index=True, return_counts=True)
     a, b = a[at], b[at]
     need = np.minimum(least_shared(np.minimum(size[a], size[b])), np.ceil(similarity * np.maximum(size[a], size[b]) - 1e-9))
-    star = np.flatnonzero(common & (np.arange(len(token)) > lead))
+    star = np.flatnonzero(common)
     return (
-        np.append(item[a], item[star]), np.append(item[b], item[lead[star]]),
+        np.append(item[a], item[star]), np.append(item[b], mix(token[star])),
         np.append(met, np.ones(len(star))), np.append(need, np.zeros(len(star))),
     )
 
@@ -278,7 +277,8 @@ def _merge(table: pa.Table, similarity: float) -> pa.Table:
         first = _new(one[order]) & (kind == "sets")
         found = {"doc_id": two[order], "place": rest[0][order], "size": rest[1][order], "first": first, "item": one[order].view(np.int64)}
     else:
-        item, other, met, need = meetings(one, two, rest[0], similarity) if kind == "tokens" else (one, two, rest[0], np.zeros(len(one)))
+        links = one, two, np.ones(len(one)), np.zeros(len(one))
+        item, other, met, need = meetings(one, two, rest[0], similarity) if kind == "tokens" else links
         found = {"item": item.view(np.int64), "other": other.view(np.int64), "met": met.astype(np.int32), "need": need.astype(np.int32)}
     names = [column.split()[0] for column in _MERGED.split(", ")]
     n = len(found["item"])
