@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careweave.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     kneser_ney,
     language_id,
     line_dedup,
     ngram_join,
+    page_text,
     quality_rules,
     secret_scan,
     substring_dedup,
     toxicity,
+    whitening,
 )
 from careweave.sources.tables import read_table
 
@@ -69,3 +72,18 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Language-model score of each document."""
     return kneser_ney.score_report(read_table(spark, root, "documents"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of each language whose words belong together."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings along their main directions, at variance one."""
+    return whitening.whitened_embeddings(read_table(spark, root, "embeddings"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    return page_text.extract_main_text(read_table(spark, root, "pages"))

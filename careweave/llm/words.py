@@ -12,6 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 U64 = np.uint64
 _BLOCK = 1 << 20
@@ -151,3 +153,9 @@ def text_groups(texts: list[bytes | None], limit: int = 4 << 20) -> Iterator[tup
 def text_bytes(column) -> list[bytes]:
     """The UTF-8 bytes of an Arrow string column; null counts as empty."""
     return [value or b"" for value in column.cast("binary").to_pylist()]
+
+
+def text_parts(docs: DataFrame, part_bytes: int = 32 << 20) -> int:
+    """How many parts of about ``part_bytes`` the texts make, for work that is divided by hash."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    return max(1, -(-(size or 0) // part_bytes))
