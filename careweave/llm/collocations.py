@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from careweave.llm.words import U64, hash_words, mix, part_of, sequence_hashes, text_bytes, text_groups, text_parts
 from careweave.session import materialize
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+_PART_BYTES = 16 << 20
 NO_LANGUAGE = "und"
-# Bits of the filter for frequent phrases: 32 for each, within 128 KB and 128 MB.
-_FILTER_BITS = (20, 30)
+# Size of the filter for frequent phrases, as powers of two: 64 bits for each, within 128 KB and 64 MB.
+_FILTER_BITS = (20, 29)
+_PAGE_BITS = 18
 _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 
 
@@ -40,11 +42,16 @@ class TextBlock:
         self.words = hash_words(texts)
         names, number = np.unique(np.array(languages, dtype=object), return_inverse=True)
         own = np.array([int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest()) for n in names], dtype=U64)
-        self.language = own[number][self.words.doc] if len(names) else np.zeros(0, U64)
+        self.language = own[number]
         breaks = np.flatnonzero(np.frombuffer(self.text, dtype=np.uint8) == 10)
-        self.piece = np.searchsorted(breaks, self.words.starts)
-        word = mix(self.words.hashes + self.language)
-        self.ids = [self.language] + [sequence_hashes(word, length) for length in range(1, longest + 1)]
+        self.piece = np.searchsorted(breaks, self.words.starts).astype(np.int32)
+        # Tells the block from others wherever it is read again.
+        self.mark = int.from_bytes(hashlib.blake2b(self.text, digest_size=8).digest())
+        self.word_ids = mix(self.words.hashes + self.language[self.words.doc])
+
+    def ids(self, length: int, places: np.ndarray) -> np.ndarray:
+        """Ids of the phrases of so many words that begin at the places; length 0 gives the language."""
+        return sequence_hashes(self.word_ids, length)[places] if length else self.language[self.words.doc[places]]
 
     def whole(self, length: int) -> np.ndarray:
         """Which runs of ``length`` words lie within one piece, by first word."""
@@ -60,7 +67,7 @@ class TextBlock:
                 longer = self.whole(length + 1) if length < self.longest else np.zeros(0, dtype=bool)
                 ends = np.flatnonzero(whole & ~np.append(longer, np.zeros(len(whole) - len(longer), dtype=bool)))
                 places, flow = np.append(places, ends), np.append(flow, np.ones(len(ends), dtype=np.int64))
-            ids = self.ids[length][places]
+            ids = self.ids(length, places)
             order = np.argsort(ids)
             ids, places, flow = ids[order], places[order], flow[order]
             first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, dtype=np.int64)
@@ -81,73 +88,99 @@ def _blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[TextBlo
 
 
 def frequent_phrases(texts: DataFrame, longest: int, least: int) -> DataFrame:
-    """(id, length, n) of all phrases that occur ``least`` times or more; length 0 stands for a language."""
-    parts = text_parts(texts)
+    """(id, length, n, mark) of all phrases that occur ``least`` times or more; length 0 stands for a language.
+
+    ``mark`` tells a block of text that holds the phrase.
+    """
+    parts = text_parts(texts, _PART_BYTES)
+    names = ["part", "length", "mark", "ids", "counts"]
+    kinds = [pa.int32(), pa.int32(), pa.uint64(), pa.binary(), pa.binary()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, longest):
             for length, ids, counts, _ in block.counts():
-                cuts = np.searchsorted(part_of(ids, parts), np.arange(parts + 1))
-                spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([p for p, _, _ in spans], type=pa.int32()), pa.array([length] * len(spans), type=pa.int32()),
-                        pa.array([ids[a:b].tobytes() for _, a, b in spans], type=pa.binary()),
-                        pa.array([counts[a:b].tobytes() for _, a, b in spans], type=pa.binary()),
-                    ],
-                    names=["part", "length", "ids", "counts"],
-                )
+                # Most phrases occur once in a block; those need no count.
+                for rows in (np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)):
+                    own, numbers = ids[rows], counts[rows].astype(np.uint32)
+                    cuts = np.searchsorted(part_of(own, parts), np.arange(parts + 1))
+                    spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                    columns = [
+                        [p for p, _, _ in spans], [length] * len(spans), [block.mark] * len(spans),
+                        [own[a:b].tobytes() for _, a, b in spans],
+                        [None if numbers[a] == 1 else numbers[a:b].tobytes() for _, a, b in spans],
+                    ]
+                    columns = [pa.array(c, type=t) for c, t in zip(columns, kinds)]
+                    columns[2] = columns[2].view(pa.int64())
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
 
     def add(table: pa.Table) -> pa.Table:
-        ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), dtype=U64)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.int64)
+        own, numbers = table.column("ids").to_pylist(), table.column("counts").to_pylist()
+        ids = np.frombuffer(b"".join(own), dtype=U64)
+        counts = np.concatenate([
+            np.ones(len(a) // 8, dtype=np.int64) if b is None else np.frombuffer(b, dtype=np.uint32).astype(np.int64)
+            for a, b in zip(own, numbers)
+        ])
+        ends = np.cumsum([len(a) // 8 for a in own])
         order = np.argsort(ids)
         ids, counts = ids[order], counts[order]
         first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
         total = np.add.reduceat(counts, first)
         often = total >= least
-        length = pa.array(np.full(often.sum(), table.column("length")[0].as_py(), dtype=np.int32))
-        return pa.table({"id": ids[first][often].view(np.int64), "length": length, "n": total[often]})
-
-    packed = texts.mapInArrow(count, "part int, length int, ids binary, counts binary")
-    return packed.groupBy("part", "length").applyInArrow(add, "id long, length int, n long")
-
-
-def _filter_of(frequent: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit for each frequent phrase by its hash, in a table of bounded size, and the shift that finds it."""
-    n = frequent.count()
-    bits = min(max(_FILTER_BITS[0], (32 * n).bit_length()), _FILTER_BITS[1])
-    slot = F.shiftrightunsigned("id", 64 - bits)
-    found = frequent.groupBy(F.shiftright(slot, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(id, {64 - bits}) & 63))")).alias("mask")
-    ).toArrow()
-    table = np.zeros(1 << (bits - 6), dtype=U64)
-    table[found.column("at").to_numpy()] = found.column("mask").to_numpy().view(U64)
-    return table, 64 - bits
-
-
-def _named_phrases(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
-    """Language, words and the ids of the parts of each frequent phrase of two words or more."""
-    bits, shift = _filter_of(frequent.where("length > 1"))
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+        length = np.full(often.sum(), table.column("length")[0].as_py(), dtype=np.int32)
+        marks = table.column("mark").to_numpy()[np.searchsorted(ends, order[first][often], side="right")]
+        return pa.table({"id": ids[first][often].view(np.int64), "length": length, "n": total[often], "mark": marks})
+
+    packed = texts.mapInArrow(count, "part int, length int, mark long, ids binary, counts binary")
+    return packed.groupBy("part", "length").applyInArrow(add, "id long, length int, n long, mark long")
+
+
+class PhraseFilter:
+    """A Bloom filter of two bits a phrase, in a table of bounded size."""
+
+    def __init__(self, keys: DataFrame):
+        self.bits = min(max(_FILTER_BITS[0], (64 * keys.count()).bit_length()), _FILTER_BITS[1])
+        slots = F.array(F.shiftrightunsigned("key", 64 - self.bits), F.col("key").bitwiseAND(F.lit((1 << self.bits) - 1)))
+
+        def fill(table: pa.Table) -> pa.Table:
+            page = np.zeros(1 << _PAGE_BITS, dtype=np.uint8)
+            slot = table.column("slot").to_numpy()
+            page[slot & (len(page) - 1)] = 1
+            return pa.table({"page": [slot[0] >> _PAGE_BITS], "bits": [np.packbits(page).tobytes()]})
+
+        paged = keys.select(F.explode(slots).alias("slot")).withColumn("page", F.shiftright("slot", _PAGE_BITS))
+        self.table = np.zeros((1 << (self.bits - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), dtype=np.uint8)
+        for row in paged.groupBy("page").applyInArrow(fill, "page long, bits binary").toLocalIterator():
+            self.table[row.page] = np.frombuffer(row.bits, dtype=np.uint8)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        found, table = np.ones(len(keys), dtype=bool), self.table.reshape(-1)
+        for slot in (keys >> U64(64 - self.bits), keys & U64((1 << self.bits) - 1)):
+            found &= (table[slot >> U64(3)] >> (U64(7) - (slot & U64(7))).astype(np.uint8)) & 1 == 1
+        return found
+
+
+def _named_phrases(texts: DataFrame, phrases: DataFrame, longest: int, marked: bool) -> DataFrame:
+    """Language, words and the ids of the parts of each of the phrases.
+
+    Where ``marked``, only the block of a phrase's mark names it, so that
+    phrases found everywhere are not sent from everywhere.
+    """
+    key = F.col("id").bitwiseXOR(F.col("mark")) if marked else F.col("id")
+    shared = texts.sparkSession.sparkContext.broadcast(PhraseFilter(phrases.select(key.alias("key"))))
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = np.zeros(0, dtype=U64)  # of this task, so each phrase is sent once
         for block in _blocks(batches, longest):
             for length, ids, _, places in block.counts():
                 if length < 2:
                     continue
-                slot = ids >> U64(shift)
-                hit = (shared.value[slot >> U64(6)] >> (slot & U64(63))) & U64(1) == 1
-                hit[hit] = ~np.isin(ids[hit], named)
+                hit = shared.value.holds(ids ^ U64(block.mark) if marked else ids)
                 ids, places = ids[hit], places[hit]
-                named = np.union1d(named, ids)
-                left = np.stack([block.ids[k][places] for k in range(1, length)], axis=1).view(np.int64)
-                right = np.stack([block.ids[length - k][places + k] for k in range(1, length)], axis=1).view(np.int64)
+                left = np.stack([block.ids(k, places) for k in range(1, length)], axis=1).view(np.int64)
+                right = np.stack([block.ids(length - k, places + k) for k in range(1, length)], axis=1).view(np.int64)
                 columns = [
                     ids.view(np.int64), [block.phrase(at, length) for at in places],
-                    [block.languages[d] for d in block.words.doc[places]], block.ids[0][places].view(np.int64),
+                    [block.languages[d] for d in block.words.doc[places]], block.ids(0, places).view(np.int64),
                     list(left), list(right),
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -155,7 +188,7 @@ def _named_phrases(texts: DataFrame, frequent: DataFrame, longest: int) -> DataF
                 )
 
     schema = "id long, phrase string, lang string, lang_id long, left array<long>, right array<long>"
-    return texts.mapInArrow(name, schema).dropDuplicates(["id"]).join(frequent.select("id", F.col("n").alias("a")), "id")
+    return texts.mapInArrow(name, schema).join(phrases.select("id", F.col("n").alias("a")), "id").dropDuplicates(["id"])
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_percent: int = 50, top: int = 2000) -> DataFrame:
@@ -177,7 +210,12 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_perc
     """
     texts = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     frequent = materialize(frequent_phrases(texts, longest, least))
-    phrases = materialize(_named_phrases(texts, frequent, longest))
+    candidates = frequent.where("length > 1")
+    phrases = materialize(_named_phrases(texts, candidates, longest, marked=True))
+    # Blocks are the same each time a stored table is read; should they differ, any block names what is left.
+    unnamed = candidates.join(phrases, "id", "left_anti")
+    if not unnamed.isEmpty():
+        phrases = materialize(phrases.union(_named_phrases(texts, materialize(unnamed), longest, marked=False)))
     inner = F.explode(F.array(F.element_at("left", -1), F.element_at("right", 1)))
     around = phrases.select(inner.alias("id"), F.col("a").alias("longer")).groupBy("id").agg(F.max("longer").alias("longer"))
     compacted = phrases.join(around, "id", "left").where(F.expr(f"coalesce(100 * longer < {inside_percent} * a, true)"))

@@ -51,6 +51,15 @@ def test_collocations(spark, longest, least, top):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_are_named_by_their_own_block_or_by_any(spark):
+    texts = spark.createDataFrame([("red wine and red wine", "en"), ("red wine", "en"), ("red wine", "fr")], "text string, lang string")
+    phrases = collocations.frequent_phrases(texts, 2, 3).where("length > 1").checkpoint()
+    assert [row.n for row in phrases.collect()] == [3]
+    for marked in (True, False):
+        named = collocations._named_phrases(texts, phrases, 2, marked).collect()
+        assert [(row.lang, row.phrase, row.a) for row in named] == [("en", "red wine", 3)]
+
+
 def whitened_rows(spark, vectors):
     rows = spark.createDataFrame([(i, v, "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, n string")
     return whitening.whitened_embeddings(rows.repartition(3)).toPandas()
