@@ -1,7 +1,7 @@
 """Remove lines that nearly repeat an earlier line, within or across documents.
 
 An exact set-similarity join over lines. The tokens of a line are its distinct
-runs of five words, the rarest first; a shorter line is one token. Similar
+words, the rarest first. Similar
 lines meet in cells by their first tokens (see ``shingle_sets``); there the
 prefix, length and positional filters leave few candidates, whose Jaccard
 similarity is computed.
@@ -21,7 +21,8 @@ from careweave.llm.words import hash_words
 
 PERCENT = 80
 LEAST_TOKENS = 1
-TOKEN_WORDS = 5
+# Below this similarity two lines may share no neighbouring tokens.
+NEIGHBOURS_FROM = 75
 CELL_LINES = 20_000
 
 
@@ -35,7 +36,7 @@ def line_sets(texts: list[bytes], common: np.ndarray) -> DividedTexts:
     begins = np.cumsum([0, *[len(text) + 1 for text in texts[:-1]]])
     first = np.searchsorted(breaks, begins)
     text = np.repeat(np.arange(len(texts)), np.diff(first, append=n_lines))
-    return DividedTexts(shingle_sets(words.hashes, line, n_lines, TOKEN_WORDS, common), text, np.arange(n_lines) - first[text])
+    return DividedTexts(shingle_sets(words.hashes, line, n_lines, 1, common), text, np.arange(n_lines) - first[text])
 
 
 def earlier_matches(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -82,7 +83,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_tokens: int =
 
 
 def _repeated_lines(docs: DataFrame, percent: int, least_tokens: int) -> DataFrame:
-    common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, TOKEN_WORDS))
+    common = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, 1))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("place", "ascending")])
@@ -90,7 +91,8 @@ def _repeated_lines(docs: DataFrame, percent: int, least_tokens: int) -> DataFra
         return table.select(["doc_id", "place"]).filter(pa.array(earlier_matches(sets, percent)))
 
     members, near = search_similar(
-        docs, lambda texts: line_sets(texts, common.value), least_tokens, percent / 100, CELL_LINES, search, "doc_id long, place int"
+        docs, lambda texts: line_sets(texts, common.value), least_tokens, percent / 100, CELL_LINES, search, "doc_id long, place int",
+        neighbours=percent >= NEIGHBOURS_FROM,
     )
     # Only the first of equal lines was searched; the others repeat it in any case.
     copies = members.where("not first").select("doc_id", "place")

@@ -2,7 +2,7 @@
 
 For a similarity join all sets follow one order, the rarest shingles first.
 Two sets with a Jaccard similarity of at least t then share k of their first
-``n - ceil(t * n) + k`` shingles. Sets that are connected through such shared
+``n - ceil(t * n) + k`` shingles (or pairs of them, see ``KeyRule``). Sets that are connected through such shared
 beginnings form a cell; similar sets are always in the same one.
 
 Sets and first shingles travel as packed arrays, one row for each hash range
@@ -20,27 +20,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.words import U64, hash_words, mix, part_of, sequence_hashes, text_bytes, text_groups
+from careweave.llm.words import U64, hash_words, mix, part_of, sequence_hashes, text_bytes, text_groups, text_parts
 from careweave.session import materialize
 
-COMMON_SHINGLES = 1 << 19
-SHARED, SHARED_STEP = 3, 50
-SHORT_LIST = 16
-_SLOT_BITS = 22
+SHORT_LIST = 32
+# Links that one task joins to components (16 MB); with more, all tasks work on them.
+ONE_TASK_LINKS = 1_000_000
+_SLOT_BITS, _PAGE_BITS = 22, 16
 _RARITY_SHIFT, _RARITY_BITS = np.uint64(58), np.uint64(6)
 
 
-def least_shared(size):
-    """How many of their first shingles two similar sets share, by the smaller size; also for columns."""
-    return SHARED + (size - size % SHARED_STEP) / SHARED_STEP
+@dataclass(frozen=True)
+class KeyRule:
+    """Which keys of its beginning a set is searched by, and how many of them similar sets share.
+
+    The keys are the shingles or, for ``neighbours``, each two that follow one another
+    in the order of rarity. Two sets of sizes a and b with an overlap of o
+    share 3 * o - a - b - 1 such neighbours at least, as each shingle that only one of
+    them has parts one pair. Neighbours suit sets of single words, of which
+    many are common by themselves. All methods also take columns.
+    """
+
+    similarity: float
+    neighbours: bool = False
+
+    def of_all(self, size):
+        """Least number of keys, of all, that a set shares with any similar one; to be rounded up."""
+        return ((2 * self.similarity - 1) * size - 1 if self.neighbours else self.similarity * size) - 1e-9
+
+    def of_first(self, size):
+        """Least number of keys that two similar sets share among their first ones, by the smaller size."""
+        first, step = (1, 30) if self.neighbours else (3, 50)
+        return first + (size - size % step) / step
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How common shingles are, as a table of fixed size (4 MB) by their hash.
 
     All texts are counted. Each few megabytes of text report the shingles that
-    they have twice or more, and the most common of all get the logarithm of
-    their count; any other shingle counts as rare. The table only orders
+    they have twice or more; a place in the table has the logarithm of the
+    highest count of its shingles. The table only orders
     shingles, so it cannot change which sets are found similar.
     """
 
@@ -55,14 +74,21 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
                     [pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"]
                 )
 
-    common = (
-        docs.select("text").mapInArrow(count, "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    def fill(table: pa.Table) -> pa.Table:
+        page = np.zeros(1 << _PAGE_BITS, dtype=np.uint8)
+        slot = table.column("slot").to_numpy()
+        page[slot & (len(page) - 1)] = table.column("level").to_numpy()
+        return pa.table({"page": [slot[0] >> _PAGE_BITS], "levels": [page.tobytes()]})
+
+    levels = (
+        docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+        .groupBy(F.shiftrightunsigned("shingle", 64 - _SLOT_BITS).alias("slot")).agg(F.floor(F.log2(1 + F.max("n"))).alias("level"))
     )
-    table = np.zeros(1 << _SLOT_BITS, dtype=np.uint8)
-    slots = common.column("shingle").to_numpy().view(np.uint64) >> np.uint64(64 - _SLOT_BITS)
-    np.maximum.at(table, slots, np.log2(1 + common.column("n").to_numpy()).astype(np.uint8))
-    return table
+    table = np.zeros((1 << (_SLOT_BITS - _PAGE_BITS), 1 << _PAGE_BITS), dtype=np.uint8)
+    pages = levels.withColumn("page", F.shiftright("slot", _PAGE_BITS)).groupBy("page").applyInArrow(fill, "page long, levels binary")
+    for row in pages.collect():
+        table[row.page] = np.frombuffer(row.levels, dtype=np.uint8)
+    return table.reshape(-1)
 
 
 @dataclass
@@ -81,12 +107,16 @@ class ShingleSets:
         sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(self.tokens), dtype=np.uint64)))
         return mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]]) * (self.sizes > 0)
 
-    def beginnings(self, similarity: float) -> "ShingleSets":
-        """The first shingles of each set, :func:`least_shared` of which any similar set shares."""
+    def first_keys(self, rule: KeyRule) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that each set is searched by, and the numbers of their sets."""
         sizes = self.sizes
-        wanted = np.minimum(sizes, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + least_shared(sizes).astype(np.int64))
-        place = np.arange(len(self.tokens)) - np.repeat(self.bounds[:-1], sizes)
-        return ShingleSets(self.tokens[place < np.repeat(wanted, sizes)], np.concatenate(([0], np.cumsum(wanted))))
+        keys = np.maximum(sizes - rule.neighbours, 0)
+        wanted = np.minimum(keys, keys - np.ceil(rule.of_all(sizes)).astype(np.int64) + rule.of_first(sizes).astype(np.int64))
+        owner = np.repeat(np.arange(len(sizes)), wanted)
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(wanted) - wanted, wanted) + self.bounds[owner]
+        if rule.neighbours:
+            return mix(self.tokens[at] * U64(3) + self.tokens[at + 1]), owner
+        return self.tokens[at] << _RARITY_BITS, owner
 
     def of(self, i: int) -> np.ndarray:
         return self.tokens[self.bounds[i] : self.bounds[i + 1]]
@@ -132,10 +162,27 @@ def shingle_sets(words: np.ndarray, item: np.ndarray, n_items: int, size: int, c
     return ShingleSets(token[new], np.searchsorted(owner[new], np.arange(n_items + 1)))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _joined_links(table: pa.Table) -> pa.Table:
+    """(node, component) of all nodes of some links."""
+    ends = [table.column(name).to_numpy() for name in ("a", "b")]
+    nodes, number = np.unique(np.concatenate(ends), return_inverse=True)
+    a, b = np.split(number, 2)
+    low = np.arange(len(nodes))
+    while (low[a] != low[b]).any():
+        # Point the roots of both ends at the lower one, then every node at its root.
+        least = np.minimum(low[a], low[b])
+        np.minimum.at(low, low[a], least)
+        np.minimum.at(low, low[b], least)
+        while (low[low] != low).any():
+            low = low[low]
+    return pa.table({"node": nodes, "component": nodes[low]})
+
+
+def connected_components(edges: DataFrame, one_task_links: int = ONE_TASK_LINKS) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is its least node.
 
-    Alternates between pointing each node's larger neighbours and its smaller
+    More than ``one_task_links`` links are worked on by all tasks: they
+    alternate between pointing each node's larger neighbours and its smaller
     ones at the least neighbour, until nothing changes. Each round is written
     to the shared checkpoint folder, and only counts reach the driver.
     """
@@ -145,7 +192,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        if state[0] <= one_task_links:
+            return links.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(_joined_links, "node long, component long")
+        if state == before:
             break
         before = state
         both = links.union(links.select("b", "a"))
@@ -197,13 +246,13 @@ def _by_range(kind: str, parts: int, hashes: np.ndarray, *columns: np.ndarray) -
     return [_packed(kind, p, *[c[a:b] for c in columns]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
 
 
-def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity: float, parts: int) -> list[tuple]:
-    """Packed rows of all sets with ``least`` shingles or more, and of their first shingles.
+def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, rule: KeyRule, parts: int) -> list[tuple]:
+    """Packed rows of all sets with ``least`` shingles or more, and of their first keys.
 
-    Of equal sets one brings its shingles along, unless it is so small that one
+    Of equal sets one brings its keys along, unless it is so small that one
     shingle more or less makes a set dissimilar: then only equal ones match. A
-    shingle that many of the sets share is sent for the first few; the others
-    are linked to a node for the shingle itself.
+    key that many of the sets share is sent for the first few; the others
+    are linked to a node for the key itself.
     """
     sets, text, place = divided.sets, divided.text, divided.place
     size, item = sets.sizes, sets.fingerprints()
@@ -217,10 +266,10 @@ def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity:
     rows = _by_range("sets", parts, item[first], item[first], ids[text[first]], place[first], size[first])
     if len(again):
         rows.append(_packed("copies", anywhere, item[again], ids[text[again]], place[again], size[again]))
-    starts, wanted = sets.beginnings(similarity), np.zeros(len(size), dtype=bool)
-    wanted[first] = size[first] >= similarity * (size[first] + 1) - 1e-9
-    token = starts.tokens[np.repeat(wanted, starts.sizes)] << _RARITY_BITS
-    owner = np.repeat(np.flatnonzero(wanted), starts.sizes[wanted])
+    wanted = np.zeros(len(size), dtype=bool)
+    wanted[first] = size[first] >= rule.similarity * (size[first] + 1) - 1e-9
+    token, owner = sets.first_keys(rule)
+    token, owner = token[wanted[owner]], owner[wanted[owner]]
     order = np.argsort(token)
     token, owner = token[order], owner[order]
     begins = np.flatnonzero(_new(token))
@@ -232,7 +281,7 @@ def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, similarity:
     return rows
 
 
-def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, rule: KeyRule) -> tuple[np.ndarray, ...]:
     """(item, other, met, need) of items that share tokens.
 
     Items of fitting sizes that meet under a rare token are paired. Under a
@@ -252,13 +301,14 @@ def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, similarity:
     ours, theirs = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     for step in range(1, SHORT_LIST):
         low = np.flatnonzero((token[step:] == token[:-step]) & ~common[step:])
-        fits = np.minimum(size[low], size[low + step]) >= similarity * np.maximum(size[low], size[low + step]) - 1e-9
+        fits = np.minimum(size[low], size[low + step]) >= rule.similarity * np.maximum(size[low], size[low + step]) - 1e-9
         ours.append(low[fits] + step)
         theirs.append(low[fits])
     a, b = np.concatenate(ours), np.concatenate(theirs)
     _, at, met = np.unique(mix(item[a] * U64(0xD6E8FEB86659FD93) + item[b]), return_index=True, return_counts=True)
     a, b = a[at], b[at]
-    need = np.minimum(least_shared(np.minimum(size[a], size[b])), np.ceil(similarity * np.maximum(size[a], size[b]) - 1e-9))
+    smaller = np.minimum(size[a], size[b])
+    need = np.minimum(rule.of_first(smaller), np.ceil(rule.of_all(smaller)))
     star = np.flatnonzero(common)
     return (
         np.append(item[a], item[star]), np.append(item[b], mix(token[star])),
@@ -266,7 +316,7 @@ def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, similarity:
     )
 
 
-def _merge(table: pa.Table, similarity: float) -> pa.Table:
+def _merge(table: pa.Table, rule: KeyRule) -> pa.Table:
     kind = table.column("kind")[0].as_py()
     one, two, *rest = [
         np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=t)
@@ -278,7 +328,7 @@ def _merge(table: pa.Table, similarity: float) -> pa.Table:
         found = {"doc_id": two[order], "place": rest[0][order], "size": rest[1][order], "first": first, "item": one[order].view(np.int64)}
     else:
         links = one, two, np.ones(len(one)), np.zeros(len(one))
-        item, other, met, need = meetings(one, two, rest[0], similarity) if kind == "tokens" else links
+        item, other, met, need = meetings(one, two, rest[0], rule) if kind == "tokens" else links
         found = {"item": item.view(np.int64), "other": other.view(np.int64), "met": met.astype(np.int32), "need": need.astype(np.int32)}
     names = [column.split()[0] for column in _MERGED.split(", ")]
     n = len(found["item"])
@@ -287,7 +337,7 @@ def _merge(table: pa.Table, similarity: float) -> pa.Table:
 
 def search_similar(
     docs: DataFrame, divide: Callable[[list[bytes]], DividedTexts], least: int, similarity: float, most: int,
-    search: Callable[[pa.Table], pa.Table], result: str,
+    search: Callable[[pa.Table], pa.Table], result: str, neighbours: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """All sets of the texts, and what ``search`` finds among those that may be similar.
 
@@ -297,8 +347,10 @@ def search_similar(
     tokens. Any two similar ones meet in a group, perhaps in several. A cell
     with more than ``most`` sets is divided by size and, where that is not
     enough, into blocks, of which each group holds two; small cells share a group.
+    ``neighbours`` chooses the keys that sets meet by, see :class:`KeyRule`.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rule = KeyRule(similarity, neighbours)
+    parts = max(text_parts(docs), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select("doc_id", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,20 +358,21 @@ def search_similar(
         for batch in batches:
             ids, values = batch.column(0).to_numpy(), text_bytes(batch.column(1))
             for lo, hi in text_groups(values):
-                rows = packed_sets(ids[lo:hi], divide(values[lo:hi]), least, similarity, parts)
+                rows = packed_sets(ids[lo:hi], divide(values[lo:hi]), least, rule, parts)
                 columns = [pa.array([row[k] for row in rows], type=t) for k, t in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays(columns, names=["kind", "part", "one", "two", "three", "four"])
 
     packed = texts.mapInArrow(pack, _PACKED)
-    merged = materialize(packed.groupBy("kind", "part").applyInArrow(lambda table: _merge(table, similarity), _MERGED))
+    merged = materialize(packed.groupBy("kind", "part").applyInArrow(lambda table: _merge(table, rule), _MERGED))
     members = merged.where("doc_id is not null").select("doc_id", "place", "size", "first", "item")
     firsts = members.where("first")
     met = merged.where("other is not null").groupBy("item", "other").agg(F.sum("met").alias("met"), F.min("need").alias("need"))
-    # A set that meets others under too few of its first shingles is similar to none of them.
-    overlap = F.ceil(similarity * F.col("size") - 1e-9)
+    # A set that meets others under too few of its first keys is similar to none of them.
+    least_size = F.ceil(similarity * F.col("size") - 1e-9)
+    enough = F.least(rule.of_first(least_size), F.ceil(rule.of_all(least_size)))
     possible = (
         met.select(F.explode(F.array("item", "other")).alias("item"), "met").groupBy("item").agg(F.sum("met").alias("met"))
-        .join(firsts, "item").where(F.col("met") >= F.least(least_shared(overlap), overlap))
+        .join(firsts, "item").where(F.col("met") >= enough)
     )
     links = met.where("met >= need").join(possible, "item", "left_semi").select(F.col("item").alias("a"), F.col("other").alias("b"))
     cells = connected_components(links).toDF("item", "cell")

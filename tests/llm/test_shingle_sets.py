@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from careweave.llm.line_dedup import earlier_matches
-from careweave.llm.shingle_sets import DividedTexts, ShingleSets, search_similar
+from careweave.llm.shingle_sets import DividedTexts, ShingleSets, connected_components, search_similar
 
 
 def test_similar_sets_meet_under_a_common_shingle(spark):
@@ -32,3 +32,18 @@ def test_similar_sets_meet_under_a_common_shingle(spark):
 
     _, found = search_similar(docs, divide, 1, 0.8, 1000, search, "doc_id long, place int")
     assert {tuple(row) for row in found.collect()} == {(1, k) for k in range(len(short))}
+
+
+def test_components_joined_by_one_task_or_by_all(spark):
+    rng = np.random.default_rng(3)
+    pairs = [*rng.integers(0, 400, (220, 2)).tolist(), *[[500 + k, 501 + k] for k in range(60)], *[[700, 701 + k] for k in range(50)]]
+    least = {node: node for pair in pairs for node in pair}
+    for _ in least:
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    edges = spark.createDataFrame(pairs, "a long, b long").repartition(4)
+    linked = {node for a, b in pairs if a != b for node in (a, b)}
+    for one_task_links in (0, 1000):
+        found = {row.node: row.component for row in connected_components(edges, one_task_links).collect()}
+        assert found == {node: least[node] for node in linked}
+    assert connected_components(edges.limit(0)).count() == 0
