@@ -345,7 +345,7 @@ def search_similar(
     of each set with ``least`` shingles or more; ``first`` marks the earliest
     of equal ones. ``search`` gets groups of first sets as doc_id, place and
     tokens. Any two similar ones meet in a group, perhaps in several. A cell
-    with more than ``most`` sets is divided by size and, where that is not
+    with more than ``most`` sets is divided by what links its sets, then by size and, where that is not
     enough, into blocks, of which each group holds two; small cells share a group.
     ``neighbours`` chooses the keys that sets meet by, see :class:`KeyRule`.
     """
@@ -374,10 +374,12 @@ def search_similar(
         met.select(F.explode(F.array("item", "other")).alias("item"), "met").groupBy("item").agg(F.sum("met").alias("met"))
         .join(firsts, "item").where(F.col("met") >= enough)
     )
-    links = met.where("met >= need").join(possible, "item", "left_semi").select(F.col("item").alias("a"), F.col("other").alias("b"))
-    cells = connected_components(links).toDF("item", "cell")
+    links = materialize(
+        met.where("met >= need").join(possible, "item", "left_semi").select(F.col("item").alias("a"), F.col("other").alias("b"))
+    )
+    cells = materialize(connected_components(links).toDF("item", "cell").join(firsts, "item").select("item", "cell", "size"))
     placed = (
-        _search_groups(cells.join(firsts, "item").select("item", "cell", "size"), similarity, most, 8 * parts).join(firsts, "item")
+        _search_groups(_divided_cells(cells, links, most), similarity, most, 8 * parts).join(firsts, "item")
         .groupBy("doc_id").agg(F.collect_list(F.struct("place", "groups")).alias("wanted"))
     )
 
@@ -403,6 +405,25 @@ def search_similar(
     return members, found
 
 
+def _divided_cells(cells: DataFrame, links: DataFrame, most: int) -> DataFrame:
+    """(item, cell, size), with the sets of each cell above ``most`` in smaller cells, perhaps in several.
+
+    Chains of links, such as passages that long lines share, make large cells of
+    sets that are mostly dissimilar. Similar ones are linked to each other or to the
+    same key. So each end of a link stands for a cell of its own; those with the same
+    least set, as the keys of one passage have, are one.
+    """
+    large = materialize(cells.groupBy("cell").count().where(F.col("count") > most))
+    if large.isEmpty():
+        return cells
+    sets = cells.join(large, "cell", "left_semi").select("item", "size")
+    ends = links.toDF("item", "hub").union(links.select("b", "b")).distinct().join(sets, "item")
+    least = ends.groupBy("hub").agg(F.min("item").alias("cell"))
+    return cells.join(large, "cell", "left_anti").select("item", "cell", "size").union(
+        ends.join(least, "hub").select("item", "cell", "size").distinct()
+    )
+
+
 def _search_groups(items: DataFrame, similarity: float, most: int, shared: int) -> DataFrame:
     """(item, groups): the groups in which each item meets all of its cell that may be similar.
 
@@ -422,9 +443,10 @@ def _search_groups(items: DataFrame, similarity: float, most: int, shared: int)
         lambda other: F.concat_ws("/", "cell", "band", F.least(own, other), F.greatest(own, other)),
     )
     together = F.array(F.pmod(F.xxhash64("cell", "band"), F.lit(shared)).cast("string"))
-    return placed.join(sizes, ["cell", "band"]).select(
+    groups = placed.join(sizes, ["cell", "band"]).select(
         "item", F.when(F.col("blocks") <= 2, together).otherwise(pairs).alias("groups")
     )
+    return groups.groupBy("item").agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
 
 
 class CellIndex:
