@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careweave.llm.words import U64, hash_words, mix, part_of, sequence_hashes, text_bytes, text_groups, text_parts
+from careweave.llm.words import U64, grouped_texts, hash_words, mix, part_of, sequence_hashes, text_parts
 from careweave.session import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -82,9 +82,9 @@ class TextBlock:
 
 def _blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[TextBlock]:
     for batch in batches:
-        texts, languages = text_bytes(batch.column(0)), batch.column(1).to_pylist()
-        for lo, hi in text_groups(texts, BLOCK_BYTES):
-            yield TextBlock(texts[lo:hi], languages[lo:hi], longest)
+        languages = batch.column(1).to_pylist()
+        for lo, hi, texts in grouped_texts(batch.column(0), BLOCK_BYTES):
+            yield TextBlock(texts, languages[lo:hi], longest)
 
 
 def frequent_phrases(texts: DataFrame, longest: int, least: int) -> DataFrame:

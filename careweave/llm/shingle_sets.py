@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careweave.llm.words import U64, hash_words, mix, part_of, sequence_hashes, text_bytes, text_groups, text_parts
+from careweave.llm.words import U64, grouped_texts, hash_words, mix, part_of, sequence_hashes, text_parts
 from careweave.session import materialize
 
 SHORT_LIST = 32
@@ -65,9 +65,8 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_bytes(batch.column(0))
-            for lo, hi in text_groups(texts, 16 << 20):
-                words = hash_words([t.lower() for t in texts[lo:hi]]).hashes
+            for _, _, texts in grouped_texts(batch.column(0), 8 << 20):
+                words = hash_words([t.lower() for t in texts]).hashes
                 shingles, counts = np.unique(sequence_hashes(words, size), return_counts=True)
                 often = counts > 1
                 yield pa.RecordBatch.from_arrays(
@@ -356,9 +355,9 @@ def search_similar(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.string(), pa.int32(), *[pa.binary()] * 4]
         for batch in batches:
-            ids, values = batch.column(0).to_numpy(), text_bytes(batch.column(1))
-            for lo, hi in text_groups(values):
-                rows = packed_sets(ids[lo:hi], divide(values[lo:hi]), least, rule, parts)
+            ids = batch.column(0).to_numpy()
+            for lo, hi, values in grouped_texts(batch.column(1)):
+                rows = packed_sets(ids[lo:hi], divide(values), least, rule, parts)
                 columns = [pa.array([row[k] for row in rows], type=t) for k, t in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays(columns, names=["kind", "part", "one", "two", "three", "four"])
 
@@ -386,9 +385,8 @@ def search_similar(
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64())]
         for batch in batches:
-            values = text_bytes(batch.column(1))
-            for lo, hi in text_groups(values):
-                divided = divide(values[lo:hi])
+            for lo, hi, values in grouped_texts(batch.column(1)):
+                divided = divide(values)
                 begins = np.searchsorted(divided.text, np.arange(hi - lo))
                 rows = [
                     (batch.column(0)[i].as_py(), one["place"], one["groups"], divided.sets.of(begins[i - lo] + one["place"]).view(np.int64))

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +152,18 @@ def text_groups(texts: list[bytes | None], limit: int = 4 << 20) -> Iterator[tup
         yield start, len(texts)
 
 
+def grouped_texts(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Texts of an Arrow column in groups of about ``limit`` bytes, with the rows they span; only one group is copied."""
+    column = column.cast("binary")
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield start, end, [value or b"" for value in column.slice(start, end - start).to_pylist()]
+        start = end
+
+
 def text_bytes(column) -> list[bytes]:
     """The UTF-8 bytes of an Arrow string column; null counts as empty."""
     return [value or b"" for value in column.cast("binary").to_pylist()]
