@@ -23,8 +23,10 @@ from careweave.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the stored labels does not call toxic."""
-    scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where("predicted = 0").select(*docs.columns)
+    # The scoring adds columns of its own; the documents' columns of those names are set aside.
+    aside = {c: f"__own_{c}" for c in docs.columns if c in ("score", "predicted")}
+    scored = score_toxicity(docs.withColumnsRenamed(aside), read_table(spark, sf_dir, "labels"))
+    return scored.where("predicted = 0").select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
