@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from careweave.functions.classify import admission_group, is_finished_episode
 from careweave.functions.codes import clean_code
 from careweave.operators import comorbidity, conform, deprivation, slots, spells
-from careweave.session import new_work_path
+from careweave.session import stable_work_path
 from careweave.sources import sinks, tables
 
 BASE_PARTITIONS = ("fyear", "procode3")
@@ -63,10 +63,9 @@ class SilverTables:
         return f"{self.store.rstrip('/')}/{name}"
 
 
-def silver_store(spark: SparkSession, store: str | None, label: str) -> SilverTables:
-    """The given store, or a new folder under the shared work folder."""
-    return SilverTables(store or new_work_path(spark, label))
-
+def silver_store(spark: SparkSession, store: str | None, label: str, root: str) -> SilverTables:
+    """The given store, or one folder for each root below the shared work folder, so that reruns replace its tables."""
+    return SilverTables(store or stable_work_path(spark, label, root))
 
 
 # ---- jobs -------------------------------------------------------------------
@@ -74,40 +73,65 @@ def silver_store(spark: SparkSession, store: str | None, label: str) -> SilverTa
 
 def build_inpatient_episodes_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the silver episode table and return it."""
-    out = silver_store(spark, store, "inpatient_silver")
+    out = silver_store(spark, store, "inpatient_silver", root)
     episodes = inpatient_episodes(tables.read_inpatient(spark, root))
     return write_and_read(spark, episodes, out.path("apc"), EPISODE_PARTITIONS)
 
 
 def build_outpatient_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the silver appointment table and return it."""
-    out = silver_store(spark, store, "outpatient_silver")
+    out = silver_store(spark, store, "outpatient_silver", root)
     appointments = outpatient_appointments(tables.read_outpatient(spark, root))
     return write_and_read(spark, appointments, out.path("opa"), BASE_PARTITIONS)
 
 
 def build_emergency_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the silver attendance table and return it."""
-    out = silver_store(spark, store, "emergency_silver")
+    out = silver_store(spark, store, "emergency_silver", root)
     attendances = emergency_attendances(tables.read_emergency(spark, root))
     return write_and_read(spark, attendances, out.path("aae"), BASE_PARTITIONS)
 
 
+def write_inpatient_silver(spark: SparkSession, bronze: DataFrame, rules: DataFrame, out: SilverTables) -> dict[str, DataFrame]:
+    """Write the five inpatient tables, scores from the written diagnoses, and return them by name."""
+    written = {
+        "apc": write_and_read(spark, inpatient_episodes(bronze), out.path("apc"), EPISODE_PARTITIONS),
+        "apc_diagnoses": write_and_read(spark, slots.inpatient_diagnoses(bronze), out.path("apc_diagnoses"), BASE_PARTITIONS),
+        "apc_procedures": write_and_read(spark, slots.inpatient_procedures(bronze), out.path("apc_procedures"), BASE_PARTITIONS),
+        "apc_births": write_and_read(spark, slots.inpatient_births(bronze), out.path("apc_births"), BASE_PARTITIONS),
+    }
+    scores = comorbidity.comorbidity_scores(written["apc_diagnoses"], rules)
+    written["apc_comorbidities"] = write_and_read(spark, scores, out.path("apc_comorbidities"), SCORE_PARTITIONS)
+    return written
+
+
+def write_outpatient_silver(spark: SparkSession, bronze: DataFrame, out: SilverTables) -> dict[str, DataFrame]:
+    """Write the three outpatient tables and return them by name."""
+    return {
+        "opa": write_and_read(spark, outpatient_appointments(bronze), out.path("opa"), BASE_PARTITIONS),
+        "opa_diagnoses": write_and_read(spark, slots.outpatient_diagnoses(bronze), out.path("opa_diagnoses"), BASE_PARTITIONS),
+        "opa_procedures": write_and_read(spark, slots.outpatient_procedures(bronze), out.path("opa_procedures"), BASE_PARTITIONS),
+    }
+
+
+def write_emergency_silver(spark: SparkSession, bronze: DataFrame, out: SilverTables) -> dict[str, DataFrame]:
+    """Write the four emergency tables and return them by name."""
+    return {
+        "aae": write_and_read(spark, emergency_attendances(bronze), out.path("aae"), BASE_PARTITIONS),
+        "aae_diagnoses": write_and_read(spark, slots.emergency_diagnoses(bronze), out.path("aae_diagnoses"), BASE_PARTITIONS),
+        "aae_investigations": write_and_read(spark, slots.emergency_investigations(bronze), out.path("aae_investigations"), BASE_PARTITIONS),
+        "aae_treatments": write_and_read(spark, slots.emergency_treatments(bronze), out.path("aae_treatments"), BASE_PARTITIONS),
+    }
+
+
 def refresh_inpatient_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild episodes, diagnoses, procedures, births and scores; return the reconciliation report.
 
     The report is computed over the episode table just written.
     """
-    out = silver_store(spark, store, "inpatient_silver")
-    bronze = tables.read_inpatient(spark, root)
-    episodes = write_and_read(spark, inpatient_episodes(bronze), out.path("apc"), EPISODE_PARTITIONS)
-    diagnoses = write_and_read(spark, slots.inpatient_diagnoses(bronze), out.path("apc_diagnoses"), BASE_PARTITIONS)
-    write_and_read(spark, slots.inpatient_procedures(bronze), out.path("apc_procedures"), BASE_PARTITIONS)
-    write_and_read(spark, slots.inpatient_births(bronze), out.path("apc_births"), BASE_PARTITIONS)
+    out = silver_store(spark, store, "inpatient_silver", root)
     rules = comorbidity.flatten_rules(tables.read_table(spark, root, tables.COMORBIDITY_RULES))
-    scores = comorbidity.comorbidity_scores(diagnoses, rules)
-    write_and_read(spark, scores, out.path("apc_comorbidities"), SCORE_PARTITIONS)
-    return provider_reconciliation(episodes)
+    return provider_reconciliation(write_inpatient_silver(spark, tables.read_inpatient(spark, root), rules, out)["apc"])
 
 
 def provider_reconciliation(episodes: DataFrame) -> DataFrame:
@@ -128,20 +152,11 @@ def _counts(table: DataFrame) -> DataFrame:
 
 def refresh_outpatient_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild appointments, diagnoses and procedures; return appointment counts."""
-    out = silver_store(spark, store, "outpatient_silver")
-    bronze = tables.read_outpatient(spark, root)
-    appointments = write_and_read(spark, outpatient_appointments(bronze), out.path("opa"), BASE_PARTITIONS)
-    write_and_read(spark, slots.outpatient_diagnoses(bronze), out.path("opa_diagnoses"), BASE_PARTITIONS)
-    write_and_read(spark, slots.outpatient_procedures(bronze), out.path("opa_procedures"), BASE_PARTITIONS)
-    return _counts(appointments)
+    out = silver_store(spark, store, "outpatient_silver", root)
+    return _counts(write_outpatient_silver(spark, tables.read_outpatient(spark, root), out)["opa"])
 
 
 def refresh_emergency_silver(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild attendances, diagnoses, investigations and treatments; return attendance counts."""
-    out = silver_store(spark, store, "emergency_silver")
-    bronze = tables.read_emergency(spark, root)
-    attendances = write_and_read(spark, emergency_attendances(bronze), out.path("aae"), BASE_PARTITIONS)
-    write_and_read(spark, slots.emergency_diagnoses(bronze), out.path("aae_diagnoses"), BASE_PARTITIONS)
-    write_and_read(spark, slots.emergency_investigations(bronze), out.path("aae_investigations"), BASE_PARTITIONS)
-    write_and_read(spark, slots.emergency_treatments(bronze), out.path("aae_treatments"), BASE_PARTITIONS)
-    return _counts(attendances)
+    out = silver_store(spark, store, "emergency_silver", root)
+    return _counts(write_emergency_silver(spark, tables.read_emergency(spark, root), out)["aae"])

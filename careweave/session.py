@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -41,6 +42,11 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{base}/careweave/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stable_work_path(spark: SparkSession, label: str, root: str) -> str:
+    """The same path below the shared work folder for every run over the same root."""
+    return f"{shared_work_dir(spark)}/careweave/{label}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
