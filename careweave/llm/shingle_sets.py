@@ -27,6 +27,7 @@ SHORT_LIST = 32
 # Links that one task joins to components (16 MB); with more, all tasks work on them.
 ONE_TASK_LINKS = 1_000_000
 _SLOT_BITS, _PAGE_BITS = 22, 16
+_PART_BYTES = 8 << 20
 _RARITY_SHIFT, _RARITY_BITS = np.uint64(58), np.uint64(6)
 
 
@@ -349,7 +350,7 @@ def search_similar(
     ``neighbours`` chooses the keys that sets meet by, see :class:`KeyRule`.
     """
     rule = KeyRule(similarity, neighbours)
-    parts = max(text_parts(docs), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(text_parts(docs, _PART_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select("doc_id", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
