@@ -100,3 +100,12 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def limit_python_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python workers get at most so many rows at once, for the rest of the session.
+
+    Spark's default of 10,000 rows holds tens of megabytes of long texts,
+    several times over in each worker and its executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
