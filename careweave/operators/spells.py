@@ -74,9 +74,10 @@ def flag_last_episode(episodes: DataFrame) -> DataFrame:
     2. rows are left-joined to the winners on the spell *and* the full
        ordering tuple, so the shuffle spreads a hot spell's rows by tuple;
     3. a numbering window over the same keys (reusing the join's
-       partitioning) keeps one row among exact copies of the winner.
+       partitioning) keeps one row among copies of the winner, the same one
+       on every run.
 
-    Only exact copies of one episode share a task.
+    Only copies of one episode share a task.
     """
     key = [*ORDERING, *TIE_BREAK]
     eligible = is_spell_end_candidate()
@@ -90,7 +91,8 @@ def flag_last_episode(episodes: DataFrame) -> DataFrame:
     keyed = episodes.select("*", *_tuple_keys(eligible))
     join_keys = [c for c in winners.columns if c != "_wins"]
     joined = keyed.join(winners, join_keys, "left")
-    copies = Window.partitionBy(*join_keys).orderBy(*join_keys)
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(episodes.columns)])
+    copies = Window.partitionBy(*join_keys).orderBy(content)
     flag = F.coalesce(F.col("_wins"), F.lit(False)) & (F.row_number().over(copies) == 1)
     return joined.select(*[F.col(f"`{c}`") for c in episodes.columns], flag.alias(FLAG))
 

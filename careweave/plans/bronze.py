@@ -193,12 +193,16 @@ def backfill_years(
 
     Each year is written on its own, replacing only that year, so a failed
     or corrected year is rerun alone. Every column keeps its catalogue type.
+    The columns are those of the given years, in order of appearance.
     """
     types = catalog.column_types(dataset.name)
+    order: dict[str, None] = {}
     for year in years:
-        df = _load_year(sources, dataset, year, feed)
-        sinks.replace_year(conform.conform_to_catalogue(df, types), target, financial_year_number(year))
-    return sinks.read_year_table(spark, target)
+        df = conform.conform_to_catalogue(_load_year(sources, dataset, year, feed), types)
+        sinks.replace_year(df, target, financial_year_number(year))
+        order |= dict.fromkeys(c for c in df.columns if c != "fyear")
+    table = sinks.read_year_table(spark, target)
+    return table.select(*[F.col(f"`{c}`") for c in order], "fyear")
 
 
 def _load_year(sources: ExtractSources, dataset: ds.Dataset, year: int, feed: DataFrame | None) -> DataFrame:
@@ -213,15 +217,6 @@ def feed_years(feed: DataFrame) -> list[int]:
     return sorted({2000 + int(r[0]) // 100 for r in feed.select(year_col).distinct().collect() if r[0] is not None})
 
 
-def _column_order(frames: list[DataFrame]) -> list[str]:
-    order: list[str] = []
-    for frame in frames:
-        for c in frame.columns:
-            if c not in order and c != "fyear":
-                order.append(c)
-    return order + ["fyear"]
-
-
 # ---- jobs over stored tables -------------------------------------------------
 
 
@@ -266,9 +261,7 @@ def backfill_emergency_bronze(spark: SparkSession, root: str, target: str | None
     sources = ExtractSources.from_tables(spark, root)
     years = extract_years(sources.headers, ds.EMERGENCY)
     target = target or new_work_path(spark, "emergency_bronze")
-    table = backfill_years(spark, sources, ds.EMERGENCY, years, target)
-    order = _column_order([ingest_csv_year(sources, ds.EMERGENCY, y) for y in years])
-    return sinks.with_columns_of(table, table.schema, [c for c in order if c in table.columns])
+    return backfill_years(spark, sources, ds.EMERGENCY, years, target)
 
 
 def _backfill_with_feed(
@@ -279,10 +272,7 @@ def _backfill_with_feed(
     csv_years = [y for y in extract_years(sources.headers, dataset) if not ds.uses_feed(dataset, y)]
     years = csv_years + [y for y in feed_years(feed) if ds.uses_feed(dataset, y)]
     target = target or new_work_path(spark, label)
-    table = backfill_years(spark, sources, dataset, years, target, feed=feed)
-    types = catalog.column_types(dataset.name)
-    order = _column_order([conform.conform_to_catalogue(_load_year(sources, dataset, y, feed), types) for y in years])
-    return sinks.with_columns_of(table, table.schema, [c for c in order if c in table.columns])
+    return backfill_years(spark, sources, dataset, years, target, feed=feed)
 
 
 def backfill_inpatient_bronze(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -26,12 +26,16 @@ EPISODE_PARTITIONS = ("fyear", "procode3", "last_episode_in_spell")
 SCORE_PARTITIONS = ("fyear", "procode3", "type", "score_type")
 
 
-def inpatient_episodes(bronze: DataFrame) -> DataFrame:
-    """Bronze inpatient rows narrowed, with cleaned codes, bands and the spell flag."""
+def unflagged_inpatient_episodes(bronze: DataFrame) -> DataFrame:
+    """Bronze inpatient rows narrowed, with cleaned codes and bands; each year by itself."""
     narrowed = conform.drop_repeating_groups(bronze, "inpatient")
     cleaned = narrowed.withColumns({c: clean_code(c) for c in ("alcdiag", "cause") if c in narrowed.columns})
-    banded = deprivation.attach_deprivation(cleaned, "admidate")
-    return spells.flag_last_episode(banded)
+    return deprivation.attach_deprivation(cleaned, "admidate")
+
+
+def inpatient_episodes(bronze: DataFrame) -> DataFrame:
+    """Silver episodes with the spell flag, which looks across years."""
+    return spells.flag_last_episode(unflagged_inpatient_episodes(bronze))
 
 
 def outpatient_appointments(bronze: DataFrame) -> DataFrame:

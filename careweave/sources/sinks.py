@@ -1,9 +1,9 @@
 """Table writers: yearly bronze loads and partitioned silver tables.
 
 Bronze tables are Parquet folders partitioned by ``fyear``. Loading a year
-overwrites exactly that year's folder, so other years are untouched, an
-empty load clears the year, and loading the same year twice leaves the same
-table. Columns are written in alphabetical order with their catalogue
+replaces exactly that year's folder, once its new rows are complete, so other
+years are untouched, a load that fails leaves the old year, an empty load
+clears the year, and loading the same year twice leaves the same table. Columns are written in alphabetical order with their catalogue
 types, so years with different layouts merge on read.
 
 Silver tables are overwritten whole. Before writing, rows are rebalanced on
@@ -18,10 +18,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from careweave.operators.conform import sort_columns
 from careweave.session import session_conf
+from careweave.sources.replacement import keep_schema, replace_folder, stored_schema
 
 # Upper bound on rows per output file, so files stay a manageable size.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -34,19 +35,19 @@ def replace_year(df: DataFrame, target: str, fyear: int) -> None:
     is stored in alphabetical order.
     """
     body = sort_columns(df.drop("fyear") if "fyear" in df.columns else df)
-    (
-        body.write.mode("overwrite")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .parquet(f"{target.rstrip('/')}/fyear={fyear}")
-    )
+    keep_schema(df.sparkSession, target, StructType([*body.schema, StructField("fyear", IntegerType())]))
+    replace_folder(body, target, f"fyear={fyear}", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
 
 
 def read_year_table(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
-    """Read a table written by :func:`replace_year`, merging year layouts."""
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(target)
+    """Read a table written by :func:`replace_year` with the columns of all its years.
+
+    They are kept beside the table, so no file is opened to find them.
+    """
+    schema = schema or stored_schema(spark, target)
+    if schema is None:
+        return spark.read.option("mergeSchema", "true").parquet(target)
+    return read_partitioned(spark, target, schema)
 
 
 def write_partitioned(df: DataFrame, target: str, by: Sequence[str]) -> None:
