@@ -79,7 +79,7 @@ def extract_sources_from_files(
     """
     base = root.rstrip("/")
     headers = extracts.read_header_files(spark, base, folders)
-    lines = reduce(lambda a, b: a.unionByName(b), [extracts.read_data_files(spark, base, f) for f in folders])
+    lines = extracts.read_data_files(spark, base, folders)
     token_frames, patch_frames = [], []
     for folder in folders:
         code, fyear = folder.split("_")

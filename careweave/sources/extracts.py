@@ -43,11 +43,31 @@ DROPPED_LEGACY = ("soal", "soam")
 CATALOGUE_OF = {"apc": "inpatient", "opa": "outpatient", "ae": "emergency"}
 
 
-def split_fields(line: Column, fyear: Column) -> Column:
-    """Split a line on its year's separator, keeping empty trailing fields."""
+# A separator and the field after it; separators inside double quotes belong to the field.
+QUOTED_FIELD = r'[%s]("[^"]*+(?:""[^"]*+)*+"(?=[%s]|\z)|[^%s]*)'
+
+
+def split_fields(line: Column, fyear: Column, quoted: bool = False) -> Column:
+    """Split a line on its year's separator, keeping empty trailing fields.
+
+    With ``quoted``, a separator within double quotes does not split;
+    :func:`unquoted` gives the value of such a field.
+    """
+    if quoted:
+        pipes, commas = (
+            F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(QUOTED_FIELD % (sep, sep, sep)), F.lit(1))
+            for sep in "|,"
+        )
+        return F.when(fyear < COMMA_FROM_FYEAR, pipes).otherwise(commas)
     return F.when(fyear < COMMA_FROM_FYEAR, F.split(line, r"\|", -1)).otherwise(F.split(line, ",", -1))
 
 
+def unquoted(field: Column) -> Column:
+    """What a field's double quotes enclose, with doubled quotes undone; other fields unchanged."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inner).otherwise(field)
+
+
 def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
@@ -92,28 +112,35 @@ def parse_headers(headers: DataFrame) -> DataFrame:
 
 
 def read_header_files(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
-    """Header files of extract folders as ``path``/``header`` rows."""
-    frames = []
-    for folder in folders:
-        rel = f"{folder}/{folder}_headers.txt"
-        frames.append(
-            spark.read.text(f"{root.rstrip('/')}/{rel}", wholetext=True).select(
-                F.lit(rel).alias("path"), F.col("value").alias("header")
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Header files of extract folders as ``path``/``header`` rows; ``*`` stands for all folders."""
+    base = root.rstrip("/")
+    names = [f"{base}/{folder}/{folder}_headers.txt" for folder in folders]
+    return spark.read.text(names, wholetext=True).select(
+        F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1).alias("path"), F.col("value").alias("header")
+    )
+
 
+def read_data_files(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Data lines of extract folders, in one scan, as ``path``/``line_no``/``line`` rows.
 
-def read_data_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Data lines of an extract folder as ``path``/``line`` rows."""
+    Large files are read in blocks. A line's number is its place in its block
+    plus the lines of the file's earlier blocks, so no file passes through one
+    task; what is joined back is one row for each block.
+    """
     base = root.rstrip("/")
-    return spark.read.text(f"{base}/{folder}/data").select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+/data/[^/]+)$", 1).alias("path"),
+    rows = spark.read.text([f"{base}/{folder}/data" for folder in folders]).select(
+        F.regexp_extract("_metadata.file_path", r"([^/]+/data/[^/]+)$", 1).alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
+    blocks = rows.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    starts = blocks.select("path", "_block", (before - F.col("_first") + 1).alias("_shift"))
+    return rows.join(F.broadcast(starts), ["path", "_block"]).select(
+        "path", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"
+    )
 
 
 def resolve_header(headers: DataFrame, folder: str) -> list[tuple[str, bool]]:
@@ -171,7 +198,7 @@ def _field_is_bad(raw: Column, spark_type: Column) -> Column:
     return raw.isNotNull() & (raw != "") & F.coalesce(checks.otherwise(F.lit(False)), F.lit(False))
 
 
-def line_problems(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def line_problems(lines: DataFrame, headers: DataFrame, quoted: bool = False) -> DataFrame:
     """Lines that would not load cleanly, with the reason.
 
     ``short`` when a line has fewer fields than its header has names,
@@ -181,9 +208,8 @@ def line_problems(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     Each line's fields are exploded with their positions and checked against
     a broadcast ``(folder, position) -> (name, type)`` layout built from the
-    headers (one row per header name), all in compiled expressions. The
-    first bad position per line comes from an aggregate whose partial step
-    runs before the shuffle, so only one small row per line moves.
+    headers (one row per header name), all in compiled expressions. Only what
+    is wrong with a line is kept, so clean lines are never shuffled.
     """
     spark = lines.sparkSession
     parsed = parse_headers(headers)
@@ -201,30 +227,23 @@ def line_problems(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.coalesce("spark_type", F.lit("string")).alias("spark_type"),
     )
     widths = layout.groupBy("folder", "fyear").agg(F.count(F.lit(1)).cast("int").alias("names"))
-    keyed = lines.select("path", "line_no", "line", F.substring_index("path", "/", 1).alias("folder")).join(
+    split = lines.select("path", "line_no", "line", F.substring_index("path", "/", 1).alias("folder")).join(
         F.broadcast(widths), "folder"
-    )
-    fields = keyed.select(
-        "path", "line_no", "folder", "names",
-        F.posexplode(split_fields(F.col("line"), F.col("fyear"))).alias("_pos", "_raw"),
+    ).select("path", "line_no", "folder", "names", split_fields(F.col("line"), F.col("fyear"), quoted).alias("_all"))
+    fields = split.select(
+        "path", "line_no", "folder", "names", F.size("_all").alias("fields"), F.posexplode("_all").alias("_pos", "_raw")
     ).withColumn("position", (F.col("_pos") + 1).cast("int"))
-    checked = fields.join(F.broadcast(layout.drop("fyear")), ["folder", "position"], "left").select(
-        "path", "line_no", "names", "position",
-        _field_is_bad(F.col("_raw"), F.coalesce("spark_type", F.lit("string"))).alias("_bad"),
-        "column_name",
-    )
-    per_line = checked.groupBy("path", "line_no").agg(
-        F.count(F.lit(1)).cast("int").alias("fields"),
-        F.first("names").alias("names"),
-        F.min(F.when(F.col("_bad"), F.struct("position", "column_name"))).alias("_first_bad"),
+    value = unquoted(F.col("_raw")) if quoted else F.col("_raw")
+    wrong_width = F.when(F.col("fields") < F.col("names"), "short").when(F.col("fields") > F.col("names"), "long")
+    problem = F.when(wrong_width.isNotNull() & (F.col("_pos") == 0), wrong_width).when(
+        wrong_width.isNull() & _field_is_bad(value, F.coalesce("spark_type", F.lit("string"))), F.lit("bad_value")
     )
-    reason = (
-        F.when(F.col("fields") < F.col("names"), F.lit("short"))
-        .when(F.col("fields") > F.col("names"), F.lit("long"))
-        .when(F.col("_first_bad").isNotNull(), F.lit("bad_value"))
-    )
-    return per_line.select(
-        "path", "line_no", reason.alias("reason"),
-        F.when(reason == "bad_value", F.col("_first_bad.column_name")).alias("column_name"),
-        "fields",
+    found = fields.join(F.broadcast(layout.drop("fyear")), ["folder", "position"], "left").select(
+        "path", "line_no", "position", problem.alias("reason"), "column_name", "fields"
     ).where(F.col("reason").isNotNull())
+    first = F.min(F.struct("position", "reason", "column_name", "fields")).alias("_first")
+    return found.groupBy("path", "line_no").agg(first).select(
+        "path", "line_no", "_first.reason",
+        F.when(F.col("_first.reason") == "bad_value", F.col("_first.column_name")).alias("column_name"),
+        "_first.fields",
+    )
