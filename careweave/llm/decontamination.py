@@ -55,6 +55,17 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _same_word(a: str, b: str) -> bool:
+    """Whether two neighbouring characters belong to one word of a script that separates words."""
+    return all(c.isdigit() or c.upper() != c for c in (a, b))
+
+
+def splits_a_word(text: str, start: int, end: int) -> bool:
+    """Whether a part of a lower-case text starts or ends inside a word."""
+    inside = 0 < start < len(text) and _same_word(text[start - 1], text[start])
+    return inside or 0 < end < len(text) and _same_word(text[end - 1], text[end])
+
+
 class PassageIndex:
     """Pieces of a set of passages in one automaton."""
 
@@ -81,6 +92,8 @@ class PassageIndex:
                 if number in found and found[number][0] == 0 or start in tried.setdefault(number, set()):
                     continue
                 tried[number].add(start)
+                if not budget and splits_a_word(text, start, start + len(passage)):
+                    continue
                 lo = max(0, start - budget)
                 distance, end = best_match(passage, text[lo : start + len(passage) + budget])
                 if distance <= budget and (number not in found or distance < found[number][0]):
@@ -96,7 +109,8 @@ def benchmark_matches(
 
     An item counts as held when part of the document equals it up to
     ``edit_share`` edits a character, ignoring case and the kind of white
-    space. ``distance``, ``start`` and ``end`` describe its best place in the
+    space. An item too short for any edit counts only as whole words: ``no`` is
+    not held by ``know``. ``distance``, ``start`` and ``end`` describe its best place in the
     text so normalised. Items are sent to the tasks in blocks of about
     ``block_chars`` characters, each block meeting all documents, so what is
     broadcast does not grow with the benchmark. Null or blank items and texts

@@ -72,31 +72,31 @@ def _packed(parts: int, kind: str, first: np.ndarray, second: np.ndarray, counts
     """One row for each hash range of ``first``, which is sorted."""
     cuts = np.searchsorted(part_of(first, parts), np.arange(parts + 1))
     return [
-        (p, kind, first[a:b].tobytes(), second[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes(), None, None)
+        (p, kind, first[a:b].tobytes(), second[a:b].tobytes(), counts[a:b].astype(np.uint64).tobytes(), None, None)
         for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b
     ]
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    kinds = {"first": np.uint64, "second": np.uint64, "counts": np.uint32}
+    kinds = {"first": np.uint64, "second": np.uint64, "counts": np.uint64}
     columns = [np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind) for name, kind in kinds.items()]
     return columns[0], columns[1], columns[2].astype(np.int64)
 
 
 def _store(folder: str, kind: str, keys: np.ndarray, columns: list[np.ndarray]) -> str:
-    """Write sorted keys and their 32-bit columns to a file of a name never used before."""
+    """Write sorted keys and their columns of counts to a file of a name never used before."""
     path = f"{folder}/{kind}-{uuid.uuid4().hex}"
     files, inner = pyarrow.fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
     files.create_dir(os.path.dirname(inner), recursive=True)
     with files.open_output_stream(inner) as out:
         out.write(keys.tobytes())
         for column in columns:
-            out.write(column.astype(np.uint32).tobytes())
+            out.write(column.astype(np.uint64).tobytes())
     return path
 
 
 class HashTable:
-    """Sorted key ranges in memory-mapped files, each key with some 32-bit numbers."""
+    """Sorted key ranges in memory-mapped files, each key with some counts."""
 
     def __init__(self, files: list[tuple[int, str, int]], parts: int, columns: int):
         self.parts, self.columns = parts, columns
@@ -112,7 +112,7 @@ class HashTable:
                     copy.write(block)
                 copy.flush()
                 raw = np.memmap(copy, dtype=np.uint8, mode="r")
-        return raw[: 8 * size].view(np.uint64), raw[8 * size :].view(np.uint32).reshape(self.columns, size)
+        return raw[: 8 * size].view(np.uint64), raw[8 * size :].view(np.uint64).reshape(self.columns, size)
 
     def find(self, keys: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
         """The numbers of each key, one row a column; zeros for unknown keys.

@@ -8,7 +8,6 @@ training turns its scores into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,10 +21,14 @@ from careweave.llm.document_ids import held_out
 BUCKETS = 1 << 15
 SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions, superscripts and circled numbers are not."""
+    return any(map(str.isalpha, text))
+
+
 def ngram_buckets(text: str) -> np.ndarray:
     """Hash bucket of every n-gram of one to three characters, lower case."""
     chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -57,7 +60,7 @@ class LanguageModel:
         return _softmax((total / count + self.bias) / self.temperature)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
+        if not text or not has_letter(text):
             return UNDETERMINED, 0.0
         found = self.probabilities(text)
         best = int(found.argmax())
@@ -126,7 +129,7 @@ def training_sample(docs: DataFrame, per_language: int) -> list[tuple[str, str]]
     ids = [row.doc_id for row in chosen.collect()]
     texts = docs.where(F.col("doc_id").isin(ids) & F.col("text").isNotNull() & F.col("lang").isNotNull())
     rows = [(row.lang, row.text) for row in texts.select("doc_id", "lang", "text").collect()]
-    return sorted((lang, text) for lang, text in rows if _LETTER.search(text))
+    return sorted((lang, text) for lang, text in rows if has_letter(text))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
