@@ -51,7 +51,7 @@ def emergency_diagnoses(spark: SparkSession, root: str, store: str | None = None
 def emergency_investigations(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Emergency investigation slots 1 to 11."""
     return _written(
-        spark, slots.emergency_investigations(tables.read_emergency(spark, root)), store, "aae_investigations"
+        spark, root, slots.emergency_investigations(tables.read_emergency(spark, root)), store, "aae_investigations"
     )
 
 
