@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careweave.session import join_by_shuffle
+
 EPOCH = "1970-01-01"
 
 
@@ -100,7 +102,7 @@ def arrivals_followed_by_admission(
         .distinct()
         .withColumn("admitted", F.lit(True))
     )
-    joined = arrivals.join(answered, [person, "arrivaldate"], "left")
+    joined = join_by_shuffle(arrivals, answered, [person, "arrivaldate"], "left")
     return joined.select(*arrivals.columns, F.coalesce("admitted", F.lit(False)).alias("admitted"))
 
 
