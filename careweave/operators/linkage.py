@@ -142,11 +142,12 @@ def previous_discharge(stays: DataFrame, person: str = "person_id_deid", stay: s
     # Level 2: within a (person, month), discharges sort before admissions
     # on the same day, and discharges of one day by stay id.
     within = Window.partitionBy(person, "_month").orderBy("_date", "_kind", "_stay")
-    local = events.select(
+    in_month = events.select(
         "*",
         F.max(key).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
         F.max(key).over(within.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    ).join(earlier, [person, "_month"], "left")
+    )
+    local = join_by_shuffle(in_month, earlier, [person, "_month"], "left")
 
     best_at_admission = local.where(F.col("_kind") == 1).select(
         F.col("_stay").alias(stay), F.greatest("_upto", "_earlier").alias("_a")
@@ -159,12 +160,9 @@ def previous_discharge(stays: DataFrame, person: str = "person_id_deid", stay: s
         .when(F.col("_a.stay") != F.col(stay), F.col("_a"))
         .otherwise(F.col("_b"))
     )
-    found = (
-        best_at_admission.join(best_below_own, stay, "left")
-        .select(stay, answer.alias("_prev"))
-    )
+    found = join_by_shuffle(best_at_admission, best_below_own, stay, "left").select(stay, answer.alias("_prev"))
     return (
-        stays.join(found, stay, "left")
+        join_by_shuffle(stays, found, stay, "left")
         .select(
             *stays.columns,
             F.col("_prev.stay").alias("previous_stay"),
@@ -206,7 +204,7 @@ def continuous_chains(stays: DataFrame, person: str = "person_id_deid", stay: st
     earlier_reach = reach_by_month.select(
         person, "_month", F.max("_month_reach").over(months).alias("_earlier_reach")
     )
-    with_reach = linked.join(earlier_reach, [person, "_month"], "left").withColumn(
+    with_reach = join_by_shuffle(linked, earlier_reach, [person, "_month"], "left").withColumn(
         "_prev_reach",
         F.greatest(
             F.col("_earlier_reach"),
@@ -221,7 +219,7 @@ def continuous_chains(stays: DataFrame, person: str = "person_id_deid", stay: st
     earlier_opens = opens_by_month.select(
         person, "_month", F.sum("_month_opens").over(months).alias("_earlier_opens")
     )
-    numbered = opens.join(earlier_opens, [person, "_month"], "left").withColumn(
+    numbered = join_by_shuffle(opens, earlier_opens, [person, "_month"], "left").withColumn(
         "_chain",
         F.coalesce(F.col("_earlier_opens"), F.lit(0))
         + F.sum("_opens").over(in_month.rowsBetween(Window.unboundedPreceding, 0)),
@@ -232,7 +230,7 @@ def continuous_chains(stays: DataFrame, person: str = "person_id_deid", stay: st
         F.min("admidate").alias("chain_admidate"),
         F.max("disdate").alias("chain_disdate"),
     )
-    chained = numbered.join(chain_stats, [person, "_chain"]).select(
+    chained = join_by_shuffle(numbered, chain_stats, [person, "_chain"]).select(
         *stays.columns, "chain_id", "chain_size", "chain_admidate", "chain_disdate"
     )
     alone = stays.where(~F.coalesce(complete, F.lit(False))).select(

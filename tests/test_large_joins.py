@@ -2,10 +2,13 @@
 
 import pytest
 
-from careweave.plans import reports
+from careweave.plans import reports, spells
 
 JOBS = [
     reports.ae_conversion_to_admission,
+    spells.continuous_inpatient_spells,
+    spells.days_since_previous_discharge,
+    spells.flag_last_episode,
 ]
 
 
