@@ -67,7 +67,7 @@ def readmitted_within(
         "_bucket",
         F.when(F.col(person).isNotNull(), F.floor(day_number("disdate") / width)),
     )
-    joined = keyed.join(candidates, [person, "_bucket"], "left")
+    joined = join_by_shuffle(keyed, candidates, [person, "_bucket"], "left")
     hit = F.exists(
         F.coalesce(F.col("starts"), F.array()),
         lambda s: (s["admidate"] >= F.col("disdate"))
