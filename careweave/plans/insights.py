@@ -19,6 +19,8 @@ from careweave.sources import tables
 BREAKDOWNS = ("procode3", "resgor", "sex", "age_band", "imd_quintile")
 # Counts from 1 to this are withheld; others are rounded to the nearest multiple.
 SMALL_NUMBER, ROUND_TO = 7, 5
+# Ids with at most this many combinations of values are counted together with others like them.
+FEW_PLACES = 50
 # Record and person keys, whose values differ by nature.
 IDENTIFIERS = ("epikey", "attendkey", "aekey", "susspellid", "person_id_deid")
 # Weight of a month against the one after it, and months forecast.
@@ -31,28 +33,58 @@ def protected(count: str) -> F.Column:
     return F.when(~n.between(1, SMALL_NUMBER), (F.floor((n + ROUND_TO // 2) / ROUND_TO) * ROUND_TO).cast("bigint"))
 
 
-def publishable_activity_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Finished episodes and people of each year by every subset of the breakdowns, small numbers protected.
+def _subsets() -> list[tuple[str, ...]]:
+    return [chosen for n in range(len(BREAKDOWNS) + 1) for chosen in combinations(BREAKDOWNS, n)]
+
+
+def _cells(places: str, chosen: tuple[str, ...], types: dict[str, str]) -> F.Column:
+    """The different cells that some combinations of values fall into when broken down by ``chosen`` only."""
+
+    def cell(place: F.Column) -> F.Column:
+        values = [(place[c] if c in chosen else F.lit(None).cast(types[c])).alias(c) for c in BREAKDOWNS]
+        return F.struct(F.lit(",".join(chosen)).alias("split_by"), *values)
+
+    return F.array_distinct(F.transform(places, cell))
 
-    Episodes and people are counted as distinct ids of two kinds in one
-    aggregate, so an id is combined within its task before it is shuffled.
+
+def _distinct_ids(long: DataFrame) -> DataFrame:
+    """Distinct ids of each kind and year in every cell of every subset of the breakdowns.
+
+    Ids with the same few combinations of values are counted together before
+    they are spread over the subsets, so what is spread follows the variety of
+    the combinations. Only ids with many combinations are spread one by one.
     """
+    kind = ["fyear", "is_episode"]
+    types = dict(long.dtypes)
+    ids = long.groupBy(*kind, "id").agg(F.sort_array(F.collect_set(F.struct(*BREAKDOWNS))).alias("places"))
+    few = F.size("places") <= FEW_PLACES
+    alike = ids.where(few).groupBy(*kind, "places").agg(F.count(F.lit(1)).alias("n"))
+    cells = F.flatten(F.array(*[_cells("places", chosen, types) for chosen in _subsets()]))
+    together = alike.select(*kind, "n", F.inline(cells)).groupBy(*kind, "split_by", *BREAKDOWNS).agg(F.sum("n").alias("n"))
+
+    sets = [[F.col(c) for c in (*kind, *chosen)] for chosen in _subsets()]
+    split_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in BREAKDOWNS])
+    one_by_one = ids.where(~few).select(*kind, "id", F.inline("places")).groupingSets(sets, *kind, *BREAKDOWNS).agg(
+        split_by.alias("split_by"), F.count_distinct("id").alias("n")
+    )
+    return together.unionByName(one_by_one)
+
+
+def publishable_activity_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Finished episodes and people of each year by every subset of the breakdowns, small numbers protected."""
     banded = deprivation.attach_deprivation(tables.read_inpatient(spark, root), "admidate")
     finished = banded.where(is_finished_episode()).withColumn("age_band", reports.age_band())
     ids = F.array(
         F.struct(F.lit(True).alias("is_episode"), F.concat(F.lit("k"), F.coalesce("epikey", F.lit(""))).alias("id")),
         F.struct(F.lit(False).alias("is_episode"), F.col("person_id_deid").alias("id")),
     )
-    long = finished.select("fyear", *BREAKDOWNS, F.inline(ids)).distinct()
-    subsets = [chosen for n in range(len(BREAKDOWNS) + 1) for chosen in combinations(BREAKDOWNS, n)]
-    sets = [[F.col(c) for c in ("fyear", "is_episode", *chosen)] for chosen in subsets]
-    split_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in BREAKDOWNS])
-    counted = long.groupingSets(sets, "fyear", "is_episode", *BREAKDOWNS).agg(
-        split_by.alias("split_by"), F.count_distinct("id").alias("n")
-    )
-    both = counted.groupBy("fyear", "split_by", *BREAKDOWNS).agg(
-        F.max(F.when(F.col("is_episode"), F.col("n"))).alias("episodes"),
-        F.max(F.when(~F.col("is_episode"), F.col("n"))).alias("people"),
+    long = finished.select("fyear", *BREAKDOWNS, F.inline(ids)).where(F.col("id").isNotNull())
+
+    def total(kind: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(kind, F.col("n"))), F.lit(0))
+
+    both = _distinct_ids(long).groupBy("fyear", "split_by", *BREAKDOWNS).agg(
+        total(F.col("is_episode")).alias("episodes"), total(~F.col("is_episode")).alias("people")
     )
     return both.withColumns({"episodes": protected("episodes"), "people": protected("people")})
 

@@ -56,3 +56,11 @@ def test_forecast_series(spark, sf_small):
         expected = known.get((row.dataset, row.procode3, before), 0) if before >= started[row.dataset, row.procode3] else None
         assert (None if pd.isna(row.year_before) else row.year_before) == expected
     assert found.month.min().month == 4
+
+
+@pytest.mark.parametrize("few", [0, 1])
+def test_published_counts_do_not_depend_on_how_ids_are_spread(spark, sf_small, monkeypatch, few):
+    expected = insights.publishable_activity_tables(spark, sf_small).collect()
+    monkeypatch.setattr(insights, "FEW_PLACES", few)
+    found = insights.publishable_activity_tables(spark, sf_small).collect()
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
