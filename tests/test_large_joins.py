@@ -2,7 +2,7 @@
 
 import pytest
 
-from careweave.plans import reports, spells
+from careweave.plans import histories, reports, spells
 
 JOBS = [
     reports.ae_conversion_to_admission,
@@ -10,6 +10,8 @@ JOBS = [
     spells.days_since_previous_discharge,
     spells.emergency_readmissions_30d,
     spells.flag_last_episode,
+    histories.patient_timeline,
+    histories.person_comorbidity_history,
 ]
 
 
