@@ -13,7 +13,7 @@ from careweave.operators import linkage, spells
 from careweave.plans.comorbidity import episode_comorbidity_scores
 from careweave.plans.reports import age_band
 from careweave.plans.spells import READMISSION_DAYS
-from careweave.session import materialize
+from careweave.session import join_by_shuffle, materialize
 from careweave.sources import tables
 
 DIED = "4"
@@ -65,7 +65,7 @@ def standardised_mortality_by_provider(spark: SparkSession, root: str) -> DataFr
     stays = spells.last_episodes(tables.read_inpatient(spark, root), ["admimeth", "sex", "admiage", "dismeth"])
     level = F.when(F.col("score") > HIGH_COMORBIDITY, "high").when(F.col("score") > 0, "low").otherwise("none")
     counts = (
-        stays.join(_charlson(spark, root), ["fyear", "procode3", "epikey"], "left")
+        join_by_shuffle(stays, _charlson(spark, root), ["fyear", "procode3", "epikey"], "left")
         .groupBy("fyear", "procode3", admission_group().alias("admission"), "sex", age_band().alias("age_band"), level.alias("level"))
         .agg(F.count(F.lit(1)).alias("stays"), F.count_if(F.col("dismeth") == DIED).alias("deaths"))
     )
@@ -103,10 +103,10 @@ def emergency_readmission_risk(spark: SparkSession, root: str) -> DataFrame:
         "prior": F.log1p("prior_emergencies"),
         "comorbidity": F.coalesce(F.col("score") / 10, F.lit(0.0)),
     }
+    flagged = linkage.readmitted_within(index, later, READMISSION_DAYS)
+    with_prior = join_by_shuffle(flagged, _prior_emergencies(stays), ["person_id_deid", "admidate"])
     known = materialize(
-        linkage.readmitted_within(index, later, READMISSION_DAYS)
-        .join(_prior_emergencies(stays), ["person_id_deid", "admidate"])
-        .join(_charlson(spark, root), ["fyear", "procode3", "epikey"], "left")
+        join_by_shuffle(with_prior, _charlson(spark, root), ["fyear", "procode3", "epikey"], "left")
         .select("susspellid", "readmitted", "prior_emergencies", F.col("readmitted").cast("double").alias("label"),
                 *[value.alias(name) for name, value in features.items()])
     )

@@ -2,7 +2,8 @@
 
 import pytest
 
-from careweave.plans import histories, reports, spells
+from careweave.plans import histories, outcomes, reports, spells
+from careweave.session import materialize
 
 JOBS = [
     reports.ae_conversion_to_admission,
@@ -24,3 +25,15 @@ def _joins(df) -> tuple[int, int]:
 def test_activity_tables_are_joined_by_shuffle(spark, sf_small, job):
     broadcast, shuffled = _joins(job(spark, sf_small))
     assert broadcast == 0 and shuffled > 0
+
+
+def test_readmission_features_are_joined_by_shuffle(spark, sf_small, monkeypatch):
+    kept = []
+
+    def counted(df):
+        kept.append(_joins(df))
+        return materialize(df)
+
+    monkeypatch.setattr(outcomes, "materialize", counted)
+    outcomes.emergency_readmission_risk(spark, sf_small)
+    assert max(shuffled for _, shuffled in kept) >= 3
