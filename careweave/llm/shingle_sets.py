@@ -415,11 +415,15 @@ def _divided_cells(cells: DataFrame, links: DataFrame, most: int) -> DataFrame:
     large = materialize(cells.groupBy("cell").count().where(F.col("count") > most))
     if large.isEmpty():
         return cells
-    sets = cells.join(large, "cell", "left_semi").select("item", "size")
-    ends = links.toDF("item", "hub").union(links.select("b", "b")).distinct().join(sets, "item")
+    sets = cells.join(large, "cell", "left_semi").select("item")
+    # A set has many links and few cells: its size follows once the cells are known.
+    ends = materialize(links.toDF("item", "hub").union(links.select("b", "b")).join(sets, "item", "left_semi").distinct())
     least = ends.groupBy("hub").agg(F.min("item").alias("cell"))
-    return cells.join(large, "cell", "left_anti").select("item", "cell", "size").union(
-        ends.join(least, "hub").select("item", "cell", "size").distinct()
+    divided = ends.join(least, "hub").select("item", "cell").distinct()
+    return materialize(
+        cells.join(large, "cell", "left_anti").select("item", "cell", "size").union(
+            divided.join(cells.select("item", "size"), "item").select("item", "cell", "size")
+        )
     )
 
 

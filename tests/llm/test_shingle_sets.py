@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from careweave.llm.line_dedup import earlier_matches
-from careweave.llm.shingle_sets import DividedTexts, ShingleSets, connected_components, search_similar
+from careweave.llm.shingle_sets import DividedTexts, ShingleSets, _divided_cells, connected_components, search_similar
 
 
 def test_similar_sets_meet_under_a_common_shingle(spark):
@@ -47,3 +47,15 @@ def test_components_joined_by_one_task_or_by_all(spark):
         found = {row.node: row.component for row in connected_components(edges, one_task_links).collect()}
         assert found == {node: least[node] for node in linked}
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_a_large_cell_is_divided_once(spark):
+    cells = spark.createDataFrame([(i, 1, 10 * i) for i in range(1, 6)] + [(8, 8, 7), (9, 8, 7)], "item long, cell long, size int")
+    # 2 and 3 are linked to 1; 3, 4 and 5 to the key 100; 9 to 8.
+    links = spark.createDataFrame([(2, 1), (3, 1), (3, 100), (4, 100), (5, 100), (9, 8)], "a long, b long")
+    divided = _divided_cells(cells, links, 4)
+    assert sorted(map(tuple, divided.collect())) == [
+        (1, 1, 10), (2, 1, 20), (3, 1, 30), (3, 3, 30), (4, 3, 40), (5, 3, 50), (8, 8, 7), (9, 8, 7),
+    ]
+    # Later steps read the divided cells several times and must not join the links again.
+    assert "Join" not in divided._jdf.queryExecution().optimizedPlan().toString()
