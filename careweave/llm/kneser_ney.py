@@ -84,14 +84,18 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _store(folder: str, kind: str, keys: np.ndarray, columns: list[np.ndarray]) -> str:
-    """Write sorted keys and their columns of counts to a file of a name never used before."""
+    """Write sorted keys and their columns of counts to a file of a name never used before.
+
+    Most counts are small: all of a file get the width that its largest one needs.
+    """
+    width = np.min_scalar_type(max((int(column.max(initial=0)) for column in columns), default=0))
     path = f"{folder}/{kind}-{uuid.uuid4().hex}"
     files, inner = pyarrow.fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
     files.create_dir(os.path.dirname(inner), recursive=True)
     with files.open_output_stream(inner) as out:
         out.write(keys.tobytes())
         for column in columns:
-            out.write(column.astype(np.uint64).tobytes())
+            out.write(column.astype(width).tobytes())
     return path
 
 
@@ -112,7 +116,8 @@ class HashTable:
                     copy.write(block)
                 copy.flush()
                 raw = np.memmap(copy, dtype=np.uint8, mode="r")
-        return raw[: 8 * size].view(np.uint64), raw[8 * size :].view(np.uint64).reshape(self.columns, size)
+        width = np.dtype(f"u{(len(raw) // size - 8) // self.columns}")
+        return raw[: 8 * size].view(np.uint64), raw[8 * size :].view(width).reshape(self.columns, size)
 
     def find(self, keys: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
         """The numbers of each key, one row a column; zeros for unknown keys.
@@ -126,7 +131,7 @@ class HashTable:
         for part, (known, numbers) in self.files.items():
             asked = slice(cuts[part], cuts[part + 1])
             place = np.minimum(np.searchsorted(known, ordered[asked]), len(known) - 1)
-            found[:, order[asked]] = numbers[:, place] * (known[place] == ordered[asked])
+            found[:, order[asked]] = np.where(known[place] == ordered[asked], numbers[:, place], 0)
         return found
 
 
