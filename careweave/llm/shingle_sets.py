@@ -39,7 +39,7 @@ class KeyRule:
     in the order of rarity. Two sets of sizes a and b with an overlap of o
     share 3 * o - a - b - 1 such neighbours at least, as each shingle that only one of
     them has parts one pair. Neighbours suit sets of single words, of which
-    many are common by themselves. All methods also take columns.
+    many are common by themselves. Methods of one size also take columns.
     """
 
     similarity: float
@@ -49,6 +49,12 @@ class KeyRule:
         """Least number of keys, of all, that a set shares with any similar one; to be rounded up."""
         return ((2 * self.similarity - 1) * size - 1 if self.neighbours else self.similarity * size) - 1e-9
 
+    def may_fit(self, size, sketch, other_size, other_sketch) -> np.ndarray:
+        """False for sets that are not similar by their sizes and sketches (see :meth:`ShingleSets.sketches`)."""
+        unshared = (1 - self.similarity) / (1 + self.similarity) * (size + other_size) + 1e-6
+        near = np.minimum(size, other_size) >= self.similarity * np.maximum(size, other_size) - 1e-9
+        return near & (np.bitwise_count(sketch ^ other_sketch) <= unshared)
+
     def of_first(self, size):
         """Least number of keys that two similar sets share among their first ones, by the smaller size."""
         first, step = (1, 30) if self.neighbours else (3, 50)
@@ -107,6 +113,14 @@ class ShingleSets:
         sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(self.tokens), dtype=np.uint64)))
         return mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]]) * (self.sizes > 0)
 
+    def sketches(self) -> np.ndarray:
+        """64 bits a set, of which each shingle flips one: two sets differ in no more bits than shingles."""
+        bits, filled = U64(1) << (mix(self.tokens) >> U64(58)), self.sizes > 0
+        found = np.zeros(len(filled), dtype=U64)
+        if filled.any():
+            found[filled] = np.bitwise_xor.reduceat(bits, self.bounds[:-1][filled])
+        return found
+
     def first_keys(self, rule: KeyRule) -> tuple[np.ndarray, np.ndarray]:
         """The keys that each set is searched by, and the numbers of their sets."""
         sizes = self.sizes
@@ -217,11 +231,12 @@ class DividedTexts:
 
 
 # Packed rows: (item, doc_id, place, size) of sets and of copies, which follow an
-# equal set of the same texts; (token, item, size) of tokens; (item, node) of links to common tokens.
+# equal set of the same texts; (item, sketch, token, size) of tokens, of which 32 bits tell those of a
+# hash range apart; (item, node) of links to common tokens.
 _PACKED = "kind string, part int, one binary, two binary, three binary, four binary"
 _COLUMNS = {
     "sets": (U64, np.int64, np.int32, np.int32), "copies": (U64, np.int64, np.int32, np.int32),
-    "tokens": (U64, U64, np.int32), "links": (U64, U64),
+    "tokens": (U64, U64, np.uint32, np.int32), "links": (U64, U64),
 }
 _MERGED = "doc_id long, place int, size int, first boolean, item long, other long, met int, need int"
 _MERGED_KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
@@ -246,6 +261,15 @@ def _by_range(kind: str, parts: int, hashes: np.ndarray, *columns: np.ndarray) -
     return [_packed(kind, p, *[c[a:b] for c in columns]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
 
 
+def _short(token: np.ndarray) -> np.ndarray:
+    return (token >> _RARITY_BITS).astype(np.uint32)
+
+
+def _nodes(part: np.ndarray | int, short: np.ndarray) -> np.ndarray:
+    """Nodes that stand for tokens, by their hash ranges and short forms."""
+    return mix((np.asarray(part).astype(U64) << U64(32)) | short)
+
+
 def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, rule: KeyRule, parts: int) -> list[tuple]:
     """Packed rows of all sets with ``least`` shingles or more, and of their first keys.
 
@@ -268,6 +292,7 @@ def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, rule: KeyRul
         rows.append(_packed("copies", anywhere, item[again], ids[text[again]], place[again], size[again]))
     wanted = np.zeros(len(size), dtype=bool)
     wanted[first] = size[first] >= rule.similarity * (size[first] + 1) - 1e-9
+    sketch = sets.sketches()
     token, owner = sets.first_keys(rule)
     token, owner = token[wanted[owner]], owner[wanted[owner]]
     order = np.argsort(token)
@@ -275,16 +300,21 @@ def packed_sets(ids: np.ndarray, divided: DividedTexts, least: int, rule: KeyRul
     begins = np.flatnonzero(_new(token))
     lead = np.repeat(begins, np.diff(begins, append=len(token)))
     sent = np.arange(len(token)) - lead <= SHORT_LIST
-    rows += _by_range("tokens", parts, token[sent], token[sent], item[owner[sent]], size[owner[sent]])
+    own = owner[sent]
+    rows += _by_range("tokens", parts, token[sent], item[own], sketch[own], _short(token[sent]), size[own])
     if not sent.all():
-        rows.append(_packed("links", anywhere, item[owner[~sent]], mix(token[~sent])))
+        rows.append(_packed("links", anywhere, item[owner[~sent]], _nodes(part_of(token[~sent], parts), _short(token[~sent]))))
     return rows
 
 
-def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, rule: KeyRule) -> tuple[np.ndarray, ...]:
-    """(item, other, met, need) of items that share tokens.
+def meetings(
+    part: int, item: np.ndarray, sketch: np.ndarray, token: np.ndarray, size: np.ndarray, rule: KeyRule
+) -> tuple[np.ndarray, ...]:
+    """(item, other, met, need) of items that share tokens of a hash range.
 
-    Items of fitting sizes that meet under a rare token are paired. Under a
+    Items that meet under a rare token are paired if their sizes and sketches
+    fit. Most long sets that meet by chance do not, and the number of chance meetings
+    grows with the square of the input. Under a
     token that more than ``SHORT_LIST`` items share, each is linked to a node
     for the token, and needs no other meeting. So the number of rows stays in
     proportion to the tokens, and no item is needed to connect others.
@@ -294,14 +324,14 @@ def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, rule: KeyRul
     order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
     order = order[np.lexsort((item[order], token[order]))]
     order = order[_new(token[order], item[order])]
-    token, item, size = token[order], item[order], size[order]
+    token, item, size, sketch = token[order], item[order], size[order], sketch[order]
     begins = np.flatnonzero(_new(token))
     lengths = np.diff(begins, append=len(token))
     common = np.repeat(lengths > SHORT_LIST, lengths)
     ours, theirs = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     for step in range(1, SHORT_LIST):
         low = np.flatnonzero((token[step:] == token[:-step]) & ~common[step:])
-        fits = np.minimum(size[low], size[low + step]) >= rule.similarity * np.maximum(size[low], size[low + step]) - 1e-9
+        fits = rule.may_fit(size[low], sketch[low], size[low + step], sketch[low + step])
         ours.append(low[fits] + step)
         theirs.append(low[fits])
     a, b = np.concatenate(ours), np.concatenate(theirs)
@@ -311,7 +341,7 @@ def meetings(token: np.ndarray, item: np.ndarray, size: np.ndarray, rule: KeyRul
     need = np.minimum(rule.of_first(smaller), np.ceil(rule.of_all(smaller)))
     star = np.flatnonzero(common)
     return (
-        np.append(item[a], item[star]), np.append(item[b], mix(token[star])),
+        np.append(item[a], item[star]), np.append(item[b], _nodes(part, token[star])),
         np.append(met, np.ones(len(star))), np.append(need, np.zeros(len(star))),
     )
 
@@ -328,7 +358,8 @@ def _merge(table: pa.Table, rule: KeyRule) -> pa.Table:
         found = {"doc_id": two[order], "place": rest[0][order], "size": rest[1][order], "first": first, "item": one[order].view(np.int64)}
     else:
         links = one, two, np.ones(len(one)), np.zeros(len(one))
-        item, other, met, need = meetings(one, two, rest[0], rule) if kind == "tokens" else links
+        part = table.column("part")[0].as_py()
+        item, other, met, need = meetings(part, one, two, *rest, rule) if kind == "tokens" else links
         found = {"item": item.view(np.int64), "other": other.view(np.int64), "met": met.astype(np.int32), "need": need.astype(np.int32)}
     names = [column.split()[0] for column in _MERGED.split(", ")]
     n = len(found["item"])

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from careweave.llm.line_dedup import earlier_matches
-from careweave.llm.shingle_sets import DividedTexts, ShingleSets, _divided_cells, connected_components, search_similar
+from careweave.llm.shingle_sets import DividedTexts, KeyRule, ShingleSets, _divided_cells, connected_components, meetings, search_similar
 
 
 def test_similar_sets_meet_under_a_common_shingle(spark):
@@ -59,3 +59,19 @@ def test_a_large_cell_is_divided_once(spark):
     ]
     # Later steps read the divided cells several times and must not join the links again.
     assert "Join" not in divided._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_long_sets_that_share_a_key_by_chance_are_not_paired():
+    """Each twenty sets share one key; only the first two of them are similar, with 36 of 44 shingles."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for key in range(100):
+        sets = rng.integers(1, 2**63, (20, 40), dtype=np.uint64)
+        sets[1, :36] = sets[0, :36]
+        rows += [(key, one) for one in sets]
+    sets = ShingleSets(np.concatenate([one for _, one in rows]), np.arange(0, 40 * len(rows) + 1, 40))
+    item, token = np.arange(len(rows), dtype=np.uint64), np.array([key for key, _ in rows], dtype=np.uint32)
+    found, other, met, _ = meetings(0, item, sets.sketches(), token, sets.sizes, KeyRule(0.8, neighbours=True))
+    pairs = {(int(min(a, b)), int(max(a, b))) for a, b in zip(found, other)}
+    assert {(20 * key, 20 * key + 1) for key in range(100)} <= pairs
+    assert len(pairs) < 200  # of 19,000 that meet
