@@ -64,6 +64,18 @@ def test_a_flag_moves_in_a_year_that_was_not_delivered(spark, scratch):
     assert {r.epikey: r[spells.FLAG] for r in episodes.collect()} == {"1": True, "3": True}
 
 
+def test_stays_are_read_from_their_own_years(spark, scratch):
+    rows = [("1", "s", 202021), ("2", "t", 202021), ("3", "t", 201920), ("4", "u", None)]
+    table = spark.createDataFrame(rows, "epikey string, susspellid string, fyear int")
+    sinks.write_partitioned(table, f"{scratch}/apc", ["fyear"])
+    stored = sinks.read_partitioned(spark, f"{scratch}/apc", table.schema)
+    for stay, keys, years in [("s", ["1"], {"202021"}), ("t", ["2", "3"], {"201920", "202021"}), ("u", ["4"], set()), ("v", [], set())]:
+        found = redeliveries._episodes_of_stays(stored, spark.createDataFrame([(stay,)], "susspellid string"))
+        assert sorted(row.epikey for row in found.collect()) == keys
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert {year for year in ("201920", "202021") if year in plan} == years
+
+
 def test_a_failed_write_leaves_the_old_year(spark, scratch):
     target = f"{scratch}/years"
     sinks.replace_year(spark.createDataFrame([("k1", "a")], "epikey string, text string"), target, 202021)
